@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightnet.operators import lookups, traffic
+from flightnet.operators import graph as graph_ops
+from flightnet.operators import lookups, search, traffic
 from flightnet.operators.ingest import validate
 from flightnet.operators.network import Network
-from flightnet.sources.feeds import read_feeds
+from flightnet.sources.feeds import read_feeds, read_trip_requests
 
 
 def network(spark: SparkSession, folder: str) -> Network:
@@ -160,3 +161,107 @@ def edges_airline_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def edges_route_airline(spark: SparkSession, folder: str) -> DataFrame:
     return network(spark, folder).route_airline()
+
+
+# ---------------------------------------------------------------- trip graph
+def trip_graph(spark: SparkSession, folder: str):
+    return graph_ops.trip_graph(network(spark, folder))
+
+
+def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_graph(spark, folder).vertices
+
+
+def graph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_graph(spark, folder).edges
+
+
+def trip_graph_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return graph_ops.graph_stats(trip_graph(spark, folder))
+
+
+def airport_degree(spark: SparkSession, folder: str) -> DataFrame:
+    return graph_ops.airport_degree(trip_graph(spark, folder))
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph_ops.connected_components(trip_graph(spark, folder))
+
+
+def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    g = trip_graph(spark, folder)
+    return graph_ops.component_sizes(g, graph_ops.connected_components(g))
+
+
+def component_country_spread(spark: SparkSession, folder: str) -> DataFrame:
+    net = network(spark, folder)
+    g = graph_ops.trip_graph(net)
+    return graph_ops.component_country_spread(net, graph_ops.connected_components(g))
+
+
+def stored_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trip requests as ``(request_id, src, dst, hop_limit)``; a null limit means the default."""
+    return read_trip_requests(spark, folder).select(
+        "request_id", F.col("src_code").alias("src"), F.col("dst_code").alias("dst"),
+        F.coalesce(F.col("max_hops"), F.lit(search.DEFAULT_MAX_HOPS)).cast("int").alias("hop_limit"),
+    )
+
+
+def sample_trip(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Codes of the first stored request whose two distinct codes are both graph vertices.
+
+    Falls back to the two smallest vertex codes when no request qualifies.
+    """
+    g = trip_graph(spark, folder)
+    req = read_trip_requests(spark, folder)
+    v = g.vertices
+    row = (
+        req.join(v.withColumnRenamed("id", "src_code"), "src_code", "left_semi")
+        .join(v.withColumnRenamed("id", "dst_code"), "dst_code", "left_semi")
+        .where(F.col("src_code") != F.col("dst_code"))
+        .orderBy("request_id").select("src_code", "dst_code").first()
+    )
+    if row:
+        return row["src_code"], row["dst_code"]
+    codes = [r["id"] for r in v.orderBy("id").limit(2).collect()]
+    return (codes + codes)[0], (codes + codes)[1]
+
+
+def shortest_trips(spark: SparkSession, folder: str, src: str | None = None, dst: str | None = None) -> DataFrame:
+    if src is None or dst is None:
+        src, dst = sample_trip(spark, folder)
+    return search.shortest_trips(trip_graph(spark, folder), src, dst)
+
+
+def shortest_trips_bounded(
+    spark: SparkSession, folder: str, src: str | None = None, dst: str | None = None, max_hops: int = 3
+) -> DataFrame:
+    if src is None or dst is None:
+        src, dst = sample_trip(spark, folder)
+    return search.shortest_trips(trip_graph(spark, folder), src, dst, max_hops)
+
+
+def reachable_within_hops(spark: SparkSession, folder: str, src: str | None = None, k: int = 2) -> DataFrame:
+    if src is None:
+        src = sample_trip(spark, folder)[0]
+    return search.reachable_within(trip_graph(spark, folder), src, k)
+
+
+def hop_distribution(spark: SparkSession, folder: str, src: str | None = None) -> DataFrame:
+    if src is None:
+        src = sample_trip(spark, folder)[0]
+    return search.hop_distribution(trip_graph(spark, folder), src)
+
+
+def batch_trip_hops(spark: SparkSession, folder: str) -> DataFrame:
+    answers, _ = search.trip_answers(trip_graph(spark, folder), stored_requests(spark, folder))
+    return answers.select(
+        "request_id", F.col("src").alias("src_code"), F.col("dst").alias("dst_code"),
+        "hop_limit", "hops", "n_trips",
+    )
+
+
+def batch_shortest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    g = trip_graph(spark, folder)
+    answers, reached = search.trip_answers(g, stored_requests(spark, folder))
+    return search.trip_paths(g, answers, reached)
