@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightnet.operators.network import Network
+from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
 from flightnet.session import materialize
 
 # Safety stop for the component rounds; real graphs converge in a few dozen.
@@ -171,3 +172,50 @@ def component_country_spread(net: Network, components: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.count(F.lit(1)).alias("n_airports"), F.countDistinct("country").alias("n_countries"))
     )
+
+
+GRAPH_VERTICES_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT id FROM vertices
+"""
+
+TRIP_GRAPH_STATS_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT (SELECT count(*) FROM vertices) AS n_vertices,
+       (SELECT count(*) FROM edges) AS n_edges,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM edges) p) AS n_pairs,
+       (SELECT count(*) FROM edges WHERE src = dst) AS n_self_loops,
+       (SELECT count(*) FROM vertices v
+         WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.src = v.id OR e.dst = v.id)) AS n_lonely
+"""
+
+AIRPORT_DEGREE_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT v.id,
+       (SELECT count(*) FROM edges e WHERE e.src = v.id) AS out_edges,
+       (SELECT count(*) FROM edges e WHERE e.dst = v.id) AS in_edges,
+       (SELECT count(DISTINCT e.dst) FROM edges e WHERE e.src = v.id) AS out_neighbors,
+       (SELECT count(DISTINCT e.src) FROM edges e WHERE e.dst = v.id) AS in_neighbors
+FROM vertices v
+"""
+
+_COMPONENTS_CTE = """,
+undirected AS MATERIALIZED (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+reach(id, root) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT u.b, reach.root FROM reach JOIN undirected u ON u.a = reach.id WHERE reach.root < u.b),
+components AS MATERIALIZED (SELECT id, min(root) AS component FROM reach GROUP BY id)
+"""
+
+CONNECTED_COMPONENTS_SQL = ACCEPTED_NETWORK_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + _COMPONENTS_CTE + """
+SELECT id, component FROM components
+"""
+
+COMPONENT_SIZES_SQL = ACCEPTED_NETWORK_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + _COMPONENTS_CTE + """
+SELECT c.component, count(*) AS n_vertices,
+       (SELECT count(*) FROM edges e JOIN components x ON e.src = x.id WHERE x.component = c.component) AS n_edges
+FROM components c GROUP BY c.component
+"""
+
+COMPONENT_COUNTRY_SPREAD_SQL = ACCEPTED_NETWORK_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + _COMPONENTS_CTE + """
+SELECT c.component, count(*) AS n_airports, count(DISTINCT a.country) AS n_countries
+FROM components c JOIN airports a ON a.icao = c.id GROUP BY c.component
+"""

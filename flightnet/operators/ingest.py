@@ -39,6 +39,7 @@ from flightnet.functions.cleaning import (
     marker_to_null,
     raw_fields,
 )
+from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
 from flightnet.sources.feeds import Feeds
 
 LOADED = "loaded"
@@ -283,3 +284,23 @@ def validate(feeds: Feeds) -> Load:
     airports = accepted(airport_status, schemas.AIRPORTS)
     route_status = check_routes(feeds.routes, airports, airlines)
     return Load(countries, airline_status, airport_status, route_status)
+
+
+INGEST_COUNTRIES_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT name, iso_code, dafif_code FROM countries
+"""
+
+INGEST_AIRLINES_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT * FROM airlines
+"""
+
+INGEST_AIRPORTS_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT * FROM airports
+"""
+
+LOAD_REPORT_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT 'country' AS entity, 'loaded' AS status, count(*) AS n_rows FROM countries
+UNION ALL SELECT 'airline', status, count(*) FROM airline_status GROUP BY status
+UNION ALL SELECT 'airport', status, count(*) FROM airport_status GROUP BY status
+UNION ALL SELECT 'route', status, count(*) FROM route_status GROUP BY status
+"""

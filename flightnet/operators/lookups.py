@@ -99,13 +99,18 @@ def icao_code_collisions(net: Network) -> DataFrame:
     )
 
 
+# With the country chosen as the one with most accepted airports (ties: smallest name).
 AIRPORTS_IN_COUNTRY_SQL = ACCEPTED_NETWORK_SQL + """
 SELECT name, altitude, latitude, longitude, city, iata, icao, time_zone
-FROM airports WHERE country = $country
+FROM airports
+WHERE country = (SELECT country FROM airports GROUP BY country ORDER BY count(*) DESC, country LIMIT 1)
 """
 
+# With the country chosen as the one with most active airlines (ties: smallest name).
 ACTIVE_AIRLINES_IN_COUNTRY_SQL = ACCEPTED_NETWORK_SQL + """
-SELECT name, iata, icao, callsign, alias FROM airlines WHERE active AND country = $country
+SELECT name, iata, icao, callsign, alias FROM airlines
+WHERE active AND country = (SELECT country FROM airlines WHERE active AND country IS NOT NULL
+                            GROUP BY country ORDER BY count(*) DESC, country LIMIT 1)
 """
 
 ISOLATED_AIRPORTS_SQL = ACCEPTED_NETWORK_SQL + """

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightnet.operators.ingest import LEG_COLUMNS, Load
+from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
 
 LABELS = ("country", "airline", "airport", "route")
 
@@ -175,3 +176,17 @@ class Network:
         """
         self.register_views()
         return self.spark.sql(statement, args=args or None)
+
+
+EDGES_AIRPORT_COUNTRY_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT a.airport_id AS source_airport_id, a.name AS source_name, a.city AS source_city, a.icao AS source_icao,
+       c.name AS target_name, c.iso_code AS target_iso_code, c.dafif_code AS target_dafif_code
+FROM airports a JOIN countries c ON a.country = c.name
+"""
+
+EDGES_AIRLINE_COUNTRY_SQL = ACCEPTED_NETWORK_SQL + """
+SELECT a.airline_id AS source_airline_id, a.name AS source_name, a.iata AS source_iata, a.icao AS source_icao,
+       a.active AS source_active, c.name AS target_name, c.iso_code AS target_iso_code,
+       c.dafif_code AS target_dafif_code
+FROM airlines a JOIN countries c ON a.country = c.name
+"""

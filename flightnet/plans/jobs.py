@@ -17,10 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightnet import schemas
+from flightnet.operators import approx, loading, lookups, quality, search, traffic
 from flightnet.operators import graph as graph_ops
-from flightnet.operators import lookups, search, traffic
-from flightnet.operators.ingest import validate
+from flightnet.operators import requests as requests_ops
+from flightnet.operators.ingest import Load, validate
 from flightnet.operators.network import Network
+from flightnet.session import scratch_path
+from flightnet.sources import store
+from flightnet.sources.csv import read_feed_csv, write_feed_csv
 from flightnet.sources.feeds import read_feeds, read_trip_requests
 
 
@@ -265,3 +270,126 @@ def batch_shortest_trips(spark: SparkSession, folder: str) -> DataFrame:
     g = trip_graph(spark, folder)
     answers, reached = search.trip_answers(g, stored_requests(spark, folder))
     return search.trip_paths(g, answers, reached)
+
+
+# ---------------------------------------------------------------- requests
+def validate_trip_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return requests_ops.validate_trip_requests(trip_graph(spark, folder), read_trip_requests(spark, folder))
+
+
+def trip_request_volume(spark: SparkSession, folder: str) -> DataFrame:
+    answers, _ = search.trip_answers(trip_graph(spark, folder), stored_requests(spark, folder))
+    return requests_ops.trip_request_volume(read_trip_requests(spark, folder), answers)
+
+
+# ---------------------------------------------------------------- approximate summaries
+def approx_top_cities(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return approx.approx_top_cities(network(spark, folder), k)
+
+
+def approx_hub_share(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return approx.approx_hub_share(network(spark, folder), k)
+
+
+def approx_distinct_city_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_city_pairs(network(spark, folder))
+
+
+def approx_destinations_per_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_destinations_per_airport(network(spark, folder))
+
+
+# ---------------------------------------------------------------- ingest and raw-feed quality
+def load(spark: SparkSession, folder: str) -> Load:
+    return validate(read_feeds(spark, folder))
+
+
+def ingest_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder).countries
+
+
+def ingest_airlines(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder).airlines
+
+
+def ingest_airports(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder).airports
+
+
+def ingest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder).routes
+
+
+def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder).rejects()
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder).report()
+
+
+def feed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.feed_null_profile(read_feeds(spark, folder))
+
+
+def normalize_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.normalize_quotes(read_feeds(spark, folder))
+
+
+def duplicate_route_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_route_lines(read_feeds(spark, folder))
+
+
+def late_route_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_route_lines(read_feeds(spark, folder))
+
+
+# ---------------------------------------------------------------- files: CSV, store, whole load
+def _target(spark: SparkSession, target: str | None, label: str) -> str:
+    return target if target is not None else scratch_path(spark, label)
+
+
+def csv_scan(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the airport feed as quoted CSV files, then read them back with an explicit schema."""
+    path = _target(spark, target, "airport-csv")
+    write_feed_csv(read_feeds(spark, folder).airports, path)
+    return read_feed_csv(spark, path, schemas.AIRPORT_FEED)
+
+
+def load_network(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Whole load of the feeds into ``target``; returns counts per entity."""
+    return loading.load_feeds(spark, read_feeds(spark, folder), _target(spark, target, "network-load"))
+
+
+def store_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the accepted network twice into ``target`` and report what reads back."""
+    path = _target(spark, target, "network-store")
+    net = network(spark, folder)
+    store.save_network(net, path)
+    store.save_network(net, path)
+    return store.store_summary(spark, path, "n_rows_read")
+
+
+def store_reset(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the network into ``target``, reset it twice, and report the empty tables."""
+    path = _target(spark, target, "network-store")
+    store.save_network(network(spark, folder), path)
+    store.reset_store(spark, path)
+    store.reset_store(spark, path)
+    return store.store_summary(spark, path, "n_rows")
+
+
+# ---------------------------------------------------------------- SQL access
+AIRPORTS_ABOVE_SQL = """
+SELECT a.country, count(*) AS n_airports, count(DISTINCT l.route_id) AS n_departing_legs
+FROM airports a LEFT JOIN legs l ON l.src_airport_id = a.airport_id
+WHERE a.altitude >= :min_altitude
+GROUP BY a.country
+"""
+
+
+def adhoc_sql(
+    spark: SparkSession, folder: str, statement: str = AIRPORTS_ABOVE_SQL, args: dict | None = None
+) -> DataFrame:
+    """Run a read-only SQL statement with bound parameters over the network's views."""
+    return network(spark, folder).sql(statement, args if args is not None else {"min_altitude": 1000})
