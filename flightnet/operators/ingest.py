@@ -137,14 +137,16 @@ def _end(airports: DataFrame, prefix: str) -> DataFrame:
 def check_routes(route_feed: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Raw route lines with ``status``, ``raw`` and both resolved airport ends.
 
-    ``route_feed`` carries the ten feed columns plus ``line_id``;
+    ``route_feed`` carries the ten feed columns plus ``line_id`` (without
+    it, as in a stream, route_id is left null);
     ``airports`` and ``airlines`` are the accepted tables.
     The ends are joined in the same pass that validates them, so legs
     need no second lookup.
     """
     raw_cols = schemas.ROUTE_FEED.fieldNames()
+    line_id = F.col("line_id") if "line_id" in route_feed.columns else F.lit(None).cast("long")
     lines = route_feed.select(
-        F.col("line_id").alias("route_id"),
+        line_id.alias("route_id"),
         "airline_id", "src_airport_id", "dst_airport_id",
         marker_to_null(F.col("codeshare")).alias("codeshare"),
         "stops",

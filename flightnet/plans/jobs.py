@@ -27,6 +27,7 @@ from flightnet.session import scratch_path
 from flightnet.sources import store
 from flightnet.sources.csv import read_feed_csv, write_feed_csv
 from flightnet.sources.feeds import read_feeds, read_trip_requests
+from flightnet.streaming import routes as streams
 
 
 def network(spark: SparkSession, folder: str) -> Network:
@@ -393,3 +394,38 @@ def adhoc_sql(
 ) -> DataFrame:
     """Run a read-only SQL statement with bound parameters over the network's views."""
     return network(spark, folder).sql(statement, args if args is not None else {"min_altitude": 1000})
+
+
+# ---------------------------------------------------------------- streaming
+def _stream_setup(spark: SparkSession, folder: str, label: str):
+    work = scratch_path(spark, label)
+    airports, airlines = streams.fixed_lookups(load(spark, folder), f"{work}/lookups")
+    source, glob = streams.route_feed_source(spark, folder)
+    return work, streams.route_stream(spark, source, glob), airports, airlines
+
+
+def stream_route_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the route feed through validation into an appended routes table; return that table."""
+    work, lines, airports, airlines = _stream_setup(spark, folder, "route-stream")
+    q = streams.start_route_ingest(lines, airports, airlines, f"{work}/out", f"{work}/checkpoint")
+    q.awaitTermination()
+    return streams.read_appended(spark, f"{work}/out/routes")
+
+
+def _snapshot_job(spark: SparkSession, folder: str, label: str, build) -> DataFrame:
+    work, lines, airports, airlines = _stream_setup(spark, folder, label)
+    q = streams.start_snapshot(build(lines, airports, airlines), f"{work}/snapshot", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/snapshot")
+
+
+def stream_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshot_job(spark, folder, "status-stream", streams.load_report_counts)
+
+
+def stream_city_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshot_job(spark, folder, "city-stream", streams.city_traffic_counts)
+
+
+def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshot_job(spark, folder, "hourly-stream", streams.hourly_arrival_counts)
