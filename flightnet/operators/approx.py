@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from flightnet.operators import traffic
 from flightnet.operators.network import Network
 
-# Relative standard deviations, about a quarter of each error budget.
+# Relative standard deviation of the pair sketch, a quarter of its 2% budget.
 PAIRS_RSD = 0.005
-DESTINATIONS_RSD = 0.0125
 
 # Below this estimate the distinct pair count is recomputed exactly.
 EXACT_BELOW = 2_000
@@ -53,7 +52,13 @@ def approx_distinct_city_pairs(net: Network) -> DataFrame:
 
 
 def approx_destinations_per_airport(net: Network) -> DataFrame:
-    """Estimated distinct destination airports per source airport."""
-    return net.legs().groupBy(F.col("src_airport_id").alias("airport_id")).agg(
-        F.approx_count_distinct("dst_airport_id", DESTINATIONS_RSD).alias("est_destinations")
-    )
+    """Distinct destination airports per source airport.
+
+    A sketch cannot hold a relative bound for airports with a handful of
+    destinations, so the count is exact: distinct (source, destination)
+    pairs first — a shuffle bounded by the number of legs and spread by
+    pair, so a hub's destinations land in many tasks — then a count per
+    source.
+    """
+    pairs = net.legs().select(F.col("src_airport_id").alias("airport_id"), "dst_airport_id").distinct()
+    return pairs.groupBy("airport_id").agg(F.count(F.lit(1)).alias("est_destinations"))
