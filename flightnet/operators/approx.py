@@ -1,9 +1,9 @@
 """Approximate summaries for very large networks.
 
-Distinct counts use Spark's HyperLogLog++ aggregate
-(``approx_count_distinct``), which keeps a fixed-size sketch per group
-instead of shuffling every distinct value. The relative standard
-deviation is set well inside each query's error budget.
+The distinct city-pair count uses Spark's HyperLogLog++ aggregate
+(``approx_count_distinct``), which keeps a fixed-size sketch instead of
+shuffling every distinct value, with its relative standard deviation a
+quarter of the error budget.
 
 For the heavy-hitter rankings (busiest cities, hub share) the per-key
 counts are partial aggregates: each task sends one small count per key

@@ -32,6 +32,9 @@ from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
 
 LABELS = ("country", "airline", "airport", "route")
 
+# First words of the statements that ad hoc SQL accepts.
+READ_KEYWORDS = ("SELECT", "WITH", "VALUES", "TABLE", "(")
+
 
 def _prefixed(df: DataFrame, prefix: str, cols: list[str] | None = None) -> list:
     return [F.col(c).alias(f"{prefix}_{c}") for c in (cols or df.columns)]
@@ -172,8 +175,12 @@ class Network:
         """Run a read-only SQL statement over the views, with bound named parameters.
 
         Parameters are bound by Spark (``:name`` markers), never spliced
-        into the text.
+        into the text. Statements that do not start with a reading keyword
+        are refused.
         """
+        words = statement.lstrip().split(None, 1)
+        if not words or words[0].upper() not in READ_KEYWORDS:
+            raise ValueError("only read-only statements (SELECT, WITH, VALUES, TABLE) are allowed")
         self.register_views()
         return self.spark.sql(statement, args=args or None)
 
