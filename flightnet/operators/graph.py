@@ -35,6 +35,14 @@ class TripGraph:
     vertices: DataFrame
     edges: DataFrame
 
+    def materialized(self) -> "TripGraph":
+        """The same graph with vertices and edges checkpointed once.
+
+        Iterative searches read the edges at every level; without this each
+        read would re-run the feed validation that defines them.
+        """
+        return TripGraph(materialize(self.vertices), materialize(self.edges))
+
     def adjacency(self) -> DataFrame:
         """Distinct directed pairs ``(src, dst)`` with their edge multiplicity ``mult``."""
         return self.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))

@@ -213,14 +213,13 @@ def stored_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sample_trip(spark: SparkSession, folder: str) -> tuple[str, str]:
+def sample_trip(spark: SparkSession, folder: str, g=None) -> tuple[str, str]:
     """Codes of the first stored request whose two distinct codes are both graph vertices.
 
     Falls back to the two smallest vertex codes when no request qualifies.
     """
-    g = trip_graph(spark, folder)
+    v = (g or trip_graph(spark, folder)).vertices
     req = read_trip_requests(spark, folder)
-    v = g.vertices
     row = (
         req.join(v.withColumnRenamed("id", "src_code"), "src_code", "left_semi")
         .join(v.withColumnRenamed("id", "dst_code"), "dst_code", "left_semi")
@@ -233,34 +232,43 @@ def sample_trip(spark: SparkSession, folder: str) -> tuple[str, str]:
     return (codes + codes)[0], (codes + codes)[1]
 
 
+def search_graph(spark: SparkSession, folder: str):
+    """The trip graph, checkpointed once for the iterative searches."""
+    return trip_graph(spark, folder).materialized()
+
+
 def shortest_trips(spark: SparkSession, folder: str, src: str | None = None, dst: str | None = None) -> DataFrame:
+    g = search_graph(spark, folder)
     if src is None or dst is None:
-        src, dst = sample_trip(spark, folder)
-    return search.shortest_trips(trip_graph(spark, folder), src, dst)
+        src, dst = sample_trip(spark, folder, g)
+    return search.shortest_trips(g, src, dst)
 
 
 def shortest_trips_bounded(
     spark: SparkSession, folder: str, src: str | None = None, dst: str | None = None, max_hops: int = 3
 ) -> DataFrame:
+    g = search_graph(spark, folder)
     if src is None or dst is None:
-        src, dst = sample_trip(spark, folder)
-    return search.shortest_trips(trip_graph(spark, folder), src, dst, max_hops)
+        src, dst = sample_trip(spark, folder, g)
+    return search.shortest_trips(g, src, dst, max_hops)
 
 
 def reachable_within_hops(spark: SparkSession, folder: str, src: str | None = None, k: int = 2) -> DataFrame:
+    g = search_graph(spark, folder)
     if src is None:
-        src = sample_trip(spark, folder)[0]
-    return search.reachable_within(trip_graph(spark, folder), src, k)
+        src = sample_trip(spark, folder, g)[0]
+    return search.reachable_within(g, src, k)
 
 
 def hop_distribution(spark: SparkSession, folder: str, src: str | None = None) -> DataFrame:
+    g = search_graph(spark, folder)
     if src is None:
-        src = sample_trip(spark, folder)[0]
-    return search.hop_distribution(trip_graph(spark, folder), src)
+        src = sample_trip(spark, folder, g)[0]
+    return search.hop_distribution(g, src)
 
 
 def batch_trip_hops(spark: SparkSession, folder: str) -> DataFrame:
-    answers, _ = search.trip_answers(trip_graph(spark, folder), stored_requests(spark, folder))
+    answers, _ = search.trip_answers(search_graph(spark, folder), stored_requests(spark, folder))
     return answers.select(
         "request_id", F.col("src").alias("src_code"), F.col("dst").alias("dst_code"),
         "hop_limit", "hops", "n_trips",
@@ -268,7 +276,7 @@ def batch_trip_hops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_shortest_trips(spark: SparkSession, folder: str) -> DataFrame:
-    g = trip_graph(spark, folder)
+    g = search_graph(spark, folder)
     answers, reached = search.trip_answers(g, stored_requests(spark, folder))
     return search.trip_paths(g, answers, reached)
 
@@ -279,7 +287,7 @@ def validate_trip_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_request_volume(spark: SparkSession, folder: str) -> DataFrame:
-    answers, _ = search.trip_answers(trip_graph(spark, folder), stored_requests(spark, folder))
+    answers, _ = search.trip_answers(search_graph(spark, folder), stored_requests(spark, folder))
     return requests_ops.trip_request_volume(read_trip_requests(spark, folder), answers)
 
 
