@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightnet.operators.network import Network
-from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
+from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL, NUMBERED_NETWORK_SQL
 
 AIRPORT_LOOKUP_COLUMNS = ("name", "altitude", "latitude", "longitude", "city", "iata", "icao", "time_zone")
 LEG_LISTING_COLUMNS = ("route_id", "src_name", "src_code", "dest_name", "dest_code")
@@ -128,3 +128,56 @@ ICAO_CODE_COLLISIONS_SQL = ACCEPTED_NETWORK_SQL + """
 SELECT icao, count(*) AS n_airports, list_sort(list(airport_id)) AS airport_ids
 FROM airports WHERE icao <> '' GROUP BY icao HAVING count(*) > 1
 """
+
+# The following expect route_feed with its file row numbers (see NUMBERED_NETWORK_SQL).
+ROUTE_LEGS_SQL = NUMBERED_NETWORK_SQL + """
+SELECT route_id, stops, codeshare, src_name, src_code, src_city, dest_name, dest_code, dest_city FROM legs
+"""
+
+ROUTES_WITH_ONE_STOP_SQL = NUMBERED_NETWORK_SQL + """
+SELECT route_id, src_name, src_code, dest_name, dest_code, stops FROM legs WHERE stops = 1
+"""
+
+CODESHARE_ROUTES_SQL = NUMBERED_NETWORK_SQL + """
+SELECT route_id, src_name, src_code, dest_name, dest_code, codeshare FROM legs WHERE codeshare = 'Y'
+"""
+
+DANGLING_ROUTES_SQL = NUMBERED_NETWORK_SQL + """
+SELECT route_id, airline_id, src_airport_id, dst_airport_id,
+       CASE WHEN src_airport_id IS NULL AND dst_airport_id IS NULL THEN 'both'
+            WHEN src_airport_id IS NULL THEN 'src' ELSE 'dst' END AS missing
+FROM routes WHERE src_airport_id IS NULL OR dst_airport_id IS NULL
+"""
+
+INGEST_ROUTES_SQL = NUMBERED_NETWORK_SQL + """
+SELECT * FROM routes
+"""
+
+GRAPH_EDGES_SQL = NUMBERED_NETWORK_SQL + """
+SELECT src, route_id, dst FROM edges
+"""
+
+EDGES_ROUTE_AIRLINE_SQL = NUMBERED_NETWORK_SQL + """
+SELECT r.route_id AS source_route_id, r.src_airport_id AS source_src_airport_id,
+       r.dst_airport_id AS source_dst_airport_id, r.codeshare AS source_codeshare, r.stops AS source_stops,
+       r.equipment AS source_equipment, a.airline_id AS target_airline_id, a.name AS target_name,
+       a.alias AS target_alias, a.iata AS target_iata, a.icao AS target_icao, a.callsign AS target_callsign,
+       a.country AS target_country, a.active AS target_active
+FROM routes r JOIN airlines a ON r.airline_id = a.airline_id
+"""
+
+EDGES_OUTBOUND_SQL = NUMBERED_NETWORK_SQL + """
+SELECT a.airport_id, a.name, a.city, a.country, a.iata, a.icao, a.latitude, a.longitude, a.altitude,
+       a.time_zone, a.dst_rule, a.tz_name,
+       r.route_id, r.airline_id, r.src_airport_id, r.dst_airport_id, r.codeshare, r.stops, r.equipment,
+       r.received_at
+FROM airports a JOIN routes r ON r.src_airport_id = a.airport_id
+"""
+
+EDGES_INBOUND_SQL = NUMBERED_NETWORK_SQL + """
+SELECT r.route_id, r.airline_id, r.src_airport_id, r.dst_airport_id, r.codeshare, r.stops, r.equipment,
+       r.received_at,
+       a.airport_id, a.name, a.city, a.country, a.iata, a.icao, a.latitude, a.longitude, a.altitude,
+       a.time_zone, a.dst_rule, a.tz_name
+FROM routes r JOIN airports a ON r.dst_airport_id = a.airport_id
+"""

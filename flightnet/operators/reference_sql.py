@@ -23,8 +23,13 @@ _AIRPORT_RAW = (
     "altitude", "time_zone", "dst_rule", "tz_name",
 )
 
+def network_sql(route_id: str) -> str:
+    """The accepted-network CTEs, with ``route_id`` computed by the given SQL expression."""
+    return _NETWORK_TEMPLATE.replace("__ROUTE_ID__", route_id)
+
+
 # Accepted countries, airlines, airports, routes and legs as CTEs.
-ACCEPTED_NETWORK_SQL = f"""
+_NETWORK_TEMPLATE = f"""
 WITH countries AS MATERIALIZED (
   SELECT {_clean('name')} AS name, {_clean('iso_code')} AS iso_code, {_clean('dafif_code')} AS dafif_code
   FROM country_feed),
@@ -59,7 +64,7 @@ airports AS MATERIALIZED (
   SELECT airport_id, name, city, country, iata, icao, latitude, longitude, altitude,
          time_zone, dst_rule, tz_name FROM airport_status WHERE status = 'loaded'),
 route_status AS MATERIALIZED (
-  SELECT airline_id, src_airport_id, dst_airport_id, nullif(codeshare, '\\N') AS codeshare, stops,
+  SELECT __ROUTE_ID__ AS route_id, airline_id, src_airport_id, dst_airport_id, nullif(codeshare, '\\N') AS codeshare, stops,
          nullif(equipment, '\\N') AS equipment, received_at,
          CASE WHEN codeshare IS NULL OR stops IS NULL OR equipment IS NULL THEN 'malformed'
               WHEN (src_airport_id IS NOT NULL AND src_airport_id NOT IN (SELECT airport_id FROM airports))
@@ -70,10 +75,10 @@ route_status AS MATERIALIZED (
               ELSE 'loaded' END AS status
   FROM route_feed),
 routes AS MATERIALIZED (
-  SELECT airline_id, src_airport_id, dst_airport_id, codeshare, stops, equipment, received_at
+  SELECT route_id, airline_id, src_airport_id, dst_airport_id, codeshare, stops, equipment, received_at
   FROM route_status WHERE status = 'loaded'),
 legs AS MATERIALIZED (
-  SELECT r.airline_id, r.src_airport_id, r.dst_airport_id, r.stops, r.codeshare,
+  SELECT r.route_id, r.airline_id, r.src_airport_id, r.dst_airport_id, r.stops, r.codeshare,
          s.name AS src_name, s.icao AS src_code, s.city AS src_city, s.country AS src_country,
          d.name AS dest_name, d.icao AS dest_code, d.city AS dest_city, d.country AS dest_country
   FROM routes r
@@ -81,5 +86,12 @@ legs AS MATERIALIZED (
   JOIN airports d ON r.dst_airport_id = d.airport_id),
 vertices AS MATERIALIZED (SELECT DISTINCT icao AS id FROM airports WHERE icao <> ''),
 edges AS MATERIALIZED (
-  SELECT src_code AS src, dest_code AS dst FROM legs WHERE src_code <> '' AND dest_code <> '')
+  SELECT src_code AS src, route_id, dest_code AS dst FROM legs WHERE src_code <> '' AND dest_code <> '')
 """
+
+# Over the raw feeds as plain views; route_id is left NULL.
+ACCEPTED_NETWORK_SQL = network_sql("CAST(NULL AS BIGINT)")
+
+# Expects route_feed to expose DuckDB's file_row_number (read_parquet(..., file_row_number = true)):
+# for a feed held in one file, a line's route_id is its row number in that file.
+NUMBERED_NETWORK_SQL = network_sql("file_row_number")

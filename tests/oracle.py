@@ -10,11 +10,13 @@ import duckdb
 FEEDS = ("country_feed", "airline_feed", "airport_feed", "route_feed", "trip_request")
 
 
-def duckdb_rows(folder: str, sql: str, params: dict | None = None) -> list[tuple]:
+def duckdb_rows(folder: str, sql: str, params: dict | None = None, numbered: bool = False) -> list[tuple]:
+    """Rows of ``sql`` over the feeds; ``numbered`` exposes route_feed's file row numbers."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in FEEDS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        extra = ", file_row_number = true" if numbered and name == "route_feed" else ""
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet'{extra})")
     return [tuple(r) for r in con.execute(sql, params or {}).fetchall()]
 
 
