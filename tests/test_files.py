@@ -86,3 +86,19 @@ def test_stream_ingest_survives_restart(spark, odd, scratch):
     assert got.select("route_id").distinct().count() == got.count()
     rejects = streams.read_appended(spark, f"{out}/rejects")
     assert rejects.count() == load.route_status.where("status <> 'loaded'").count()
+
+
+def test_multi_file_route_feed(spark, odd, scratch):
+    # The same feeds, with the route feed split into three part files.
+    for name in ("country_feed", "airline_feed", "airport_feed", "trip_request"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    lines = read_feeds(spark, odd).route_lines
+    lines.repartition(3).write.parquet(f"{scratch}/route_feed.parquet")
+    split = jobs.ingest_routes(spark, scratch)
+    whole = jobs.ingest_routes(spark, odd)
+    assert split.select("route_id").distinct().count() == split.count()
+    assert as_multiset(spark_rows(split.drop("route_id"))) == as_multiset(spark_rows(whole.drop("route_id")))
+    assert sorted(r.route_id for r in split.collect()) == sorted(r.route_id for r in jobs.ingest_routes(spark, scratch).collect())
+    assert streams.route_feed_source(spark, scratch) == (f"{scratch}/route_feed.parquet", None)
+    streamed = jobs.stream_route_ingest(spark, scratch)
+    assert as_multiset(spark_rows(streamed.drop("route_id"))) == as_multiset(spark_rows(whole.drop("route_id")))
