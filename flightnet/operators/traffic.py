@@ -4,7 +4,7 @@ Every aggregate here is a count or sum, so Spark aggregates partially on
 the map side before the shuffle: a hub city or airport that carries a
 tenth of all legs costs one partial row per task, not one hot partition.
 Where both directions of a leg matter, each leg is unpivoted into its two
-ends (``stack``) and aggregated once, instead of two aggregations joined
+ends (``inline``) and aggregated once, instead of two aggregations joined
 back together. Rankings end in ``orderBy().limit(k)``, which Spark runs as
 a per-partition top-k followed by a merge of k rows per partition.
 """
@@ -26,14 +26,13 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def _leg_ends(legs: DataFrame, value: str) -> DataFrame:
-    """Two rows per leg: (``value`` of the source end, 1) and (of the destination end, 0)."""
+def _leg_ends(legs: DataFrame, src_col: str, dst_col: str, name: str) -> DataFrame:
+    """Two rows per leg: (its source value, is_out 1) and (its destination value, is_out 0)."""
     return legs.select(
         F.inline(
             F.array(
-                F.struct(F.col(f"src_{value}").alias(value), F.lit(1).alias("is_out")),
-                F.struct(F.col(f"{'dest' if value != 'airport_id' else 'dst'}_{value}").alias(value),
-                         F.lit(0).alias("is_out")),
+                F.struct(F.col(src_col).alias(name), F.lit(1).alias("is_out")),
+                F.struct(F.col(dst_col).alias(name), F.lit(0).alias("is_out")),
             )
         )
     )
@@ -100,7 +99,7 @@ def city_inbound_counts(net: Network) -> DataFrame:
 
 def city_traffic(net: Network) -> DataFrame:
     """Legs leaving, arriving and in total per city name, in one aggregation."""
-    return _in_out(_leg_ends(net.legs(), "city"), "city")
+    return _in_out(_leg_ends(net.legs(), "src_city", "dest_city", "city"), "city")
 
 
 def top_cities(net: Network, k: int = 10) -> DataFrame:
@@ -122,7 +121,7 @@ def busiest_city_pairs(net: Network, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- airports
 def airport_traffic(net: Network) -> DataFrame:
     """Legs leaving, arriving and in total per accepted airport id."""
-    return _in_out(_leg_ends(net.legs(), "airport_id"), "airport_id")
+    return _in_out(_leg_ends(net.legs(), "src_airport_id", "dst_airport_id", "airport_id"), "airport_id")
 
 
 def top_airports(net: Network, k: int = 10) -> DataFrame:
