@@ -102,3 +102,28 @@ def test_multi_file_route_feed(spark, odd, scratch):
     assert streams.route_feed_source(spark, scratch) == (f"{scratch}/route_feed.parquet", None)
     streamed = jobs.stream_route_ingest(spark, scratch)
     assert as_multiset(spark_rows(streamed.drop("route_id"))) == as_multiset(spark_rows(whole.drop("route_id")))
+
+
+def test_running_counts_survive_restart(spark, odd, scratch):
+    # Stream half of the route files, stop, land the rest, restart from the same checkpoint.
+    lines = read_feeds(spark, odd).route_lines
+    staged = f"{scratch}/staged"
+    lines.repartition(4).write.parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    source = f"{scratch}/landing"
+    os.makedirs(source)
+    load = validate(read_feeds(spark, odd))
+    airports, airlines = streams.fixed_lookups(load, f"{scratch}/lookups")
+    for batch in (parts[:2], parts[2:]):
+        for name in batch:
+            shutil.copy(f"{staged}/{name}", f"{source}/{name}")
+        stream = streams.route_stream(spark, source, max_files_per_trigger=1)
+        for label, build in (("status", streams.load_report_counts), ("city", streams.city_traffic_counts)):
+            streams.start_snapshot(
+                build(stream, airports, airlines), f"{scratch}/{label}", f"{scratch}/{label}-ckpt"
+            ).awaitTermination()
+    statuses = {r.status: r.n_rows for r in spark.read.parquet(f"{scratch}/status").collect()}
+    expected = {r.status: r.n_rows for r in load.report().collect() if r.entity == "route"}
+    assert statuses == expected
+    cities = spark_rows(spark.read.parquet(f"{scratch}/city"))
+    assert as_multiset(cities) == as_multiset(spark_rows(jobs.city_traffic(spark, odd)))
