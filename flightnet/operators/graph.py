@@ -148,7 +148,12 @@ def connected_components(graph: TripGraph, max_rounds: int = MAX_COMPONENT_ROUND
     )
     for _ in range(max_rounds):
         nxt = materialize(_small_star(materialize(_large_star(e))))
-        same = nxt.count() == e.count() and nxt.join(e, ["u", "v"], "left_anti").isEmpty()
+        changed = (
+            nxt.withColumn("_new", F.lit(True))
+            .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+        )
+        same = changed.isEmpty()
         e = nxt
         if same:
             break
