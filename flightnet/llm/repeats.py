@@ -269,22 +269,24 @@ def _spans(width: int):
     return run
 
 
-def repeated_spans(texts: DataFrame, width: int = WIDTH) -> DataFrame:
+def repeated_spans(rows: DataFrame, width: int = WIDTH) -> DataFrame:
     """``(key, edges)``: where strings of ``width`` bytes that repeat lie in each text.
 
-    ``texts`` has ``key`` (16 bytes, one for each different text), ``text`` and
-    ``copies``. ``edges`` holds the start and end byte of one span after the other; a
+    ``rows`` has ``text`` and ``key`` (16 bytes, one for each different text); rows may
+    be copies of each other. ``edges`` holds the start and end byte of one span after the other; a
     text may have several rows, and their spans may overlap.
     """
+    # An anchor is lone if all its places are one place of one text and of its copies.
     lone = (
-        texts.select("key", "text")
+        rows.select("key", "text")
         .mapInArrow(_anchor_rows, "gram long, key binary, at long")
         .groupBy("gram")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("at").alias("at"))
-        .where("n = 1")
+        .agg(F.min("key").alias("key"), F.max("key").alias("last"), F.min("at").alias("at"), F.max("at").alias("end"))
+        .where("key = last AND at = end")
         .groupBy("key")
         .agg(F.collect_list("at").alias("lone"))
     )
+    texts = rows.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     # Beside its segments, a text with copies has a row without bytes: all of it repeats.
     segments = materialize(
         texts.join(lone, "key", "left")
@@ -307,9 +309,9 @@ def repeated_spans(texts: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def keyed(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` in a column ``row``, beside its ``text`` (empty if null) and that text's ``key``."""
+    """The other columns of ``docs`` as ``row``, beside its ``text`` (empty if null) and that text's ``key``."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), whole.alias("text"), F.unhex(F.md5(whole.cast("binary"))).alias("key"))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), whole.alias("text"), F.unhex(F.md5(whole.cast("binary"))).alias("key"))
 
 
 def _joined(edges: np.ndarray) -> np.ndarray:
@@ -336,14 +338,13 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_repeats(docs: DataFrame, text: str = "text", width: int = WIDTH) -> DataFrame:
-    """Each row of ``docs`` as ``row``, the bytes ``kept`` of its text, and the spans ``removed``.
+    """The other columns of ``docs`` as ``row``, the bytes ``kept`` of its text, and the spans ``removed``.
 
     A null text counts as empty, and a text shorter than ``width`` bytes is kept
     whole. What is kept may split a character whose bytes only partly repeat.
     """
     rows = keyed(docs, text)
-    texts = rows.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    spans = repeated_spans(texts, width).groupBy("key").agg(F.flatten(F.collect_list("edges")).alias("edges"))
+    spans = repeated_spans(rows.select("key", "text"), width).groupBy("key").agg(F.flatten(F.collect_list("edges")).alias("edges"))
     added = StructType.fromDDL("kept binary, removed array<struct<start: bigint, end: bigint>>")
     schema = StructType(rows.select("row").schema.fields + added.fields)
     return rows.join(spans, "key", "left").select("row", "text", "edges").mapInArrow(_cut, schema)
