@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightnet.llm import packing, repeats
+from flightnet.llm import packing, quality, repeats, similar
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -40,3 +40,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     placed = packing.pack(packing.token_pieces(docs, vocabulary("byte_bpe_50k.tiktoken")))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether it passes the fixed rules and the outlier test."""
+    return quality.judged(read(spark, folder, "documents")).select(
+        "row.doc_id",
+        *[f"statistics.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's near-duplicate class and its number of links."""
+    return similar.similar_texts(read(spark, folder, "documents"))
