@@ -10,14 +10,19 @@ from flightnet.llm.batches import flat_bytes
 from flightnet.llm.hashing import SpanHashes, mix
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each white-space separated, lower-cased word, and where each text's words start and end.
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The white-space separated, lower-cased words of all texts, and where each text's words start and end.
 
     A null text counts as empty. A text without words has one empty word.
     """
     words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts.fill_null(""))))
-    data, offsets = flat_bytes(words.flatten())
-    ends = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
+    return words.flatten(), np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False)))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words that ``split_words`` gives, and the same ends."""
+    words, ends = split_words(texts)
+    data, offsets = flat_bytes(words)
     return SpanHashes(data).spans(offsets[:-1], offsets[1:]), ends
 
 
