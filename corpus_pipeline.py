@@ -37,8 +37,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without passages that occur elsewhere; documents with nothing left go."""
     cut = repeats.without_repeats(docs)
-    # Where a removed passage splits a character, its stray bytes become replacement characters.
-    text = F.decode(F.col("kept"), F.lit("UTF-8"))
+    # Where a removed passage splits a character, its stray bytes go too.
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     rest = cut.where(F.octet_length("kept") > 0).select("row.*", text.alias("text"))
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -25,7 +25,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for later calls."""
-    if len(_powers.get(base, ())) < n:
+    if len(_powers.get(base, ())) < max(n, 1):
         out = np.full(1 << max(n, 2).bit_length(), base, np.uint64)
         out[0] = 1
         _powers[base] = np.multiply.accumulate(out)
