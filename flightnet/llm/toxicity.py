@@ -9,7 +9,8 @@ scored whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,7 +58,7 @@ def read_words(texts: pa.Array) -> Words:
     stop = np.minimum(at + RUN, np.append(np.repeat(offsets[1:], np.diff(offsets)), len(data)))
     down = np.uint64(64 - TABLE_BITS)
     runs = (spans.spans(at, stop) + starts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> down
-    return Words((spans.spans(offsets[:-1], offsets[1:]) >> down).astype(np.int64), runs.astype(np.int64), offsets, ends)
+    return Words((spans.spans(offsets[:-1], offsets[1:]) >> down).astype(np.int32), runs.astype(np.int32), offsets, ends)
 
 
 def word_inputs(words: Words, by_word: np.ndarray, by_run: np.ndarray) -> np.ndarray:
@@ -272,9 +273,17 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = [known.where(f"toxic = {y}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in ((1, MAX_TOXIC), (0, MAX_CLEAN))]
-    # The sample has a fixed size, so it may travel to every task and to the driver.
+    # The sample has a fixed size, so its ids may travel to every task.
     sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    table = sample.toArrow().combine_chunks()
-    table = table.take(pc.sort_indices(table, [("doc_id", "ascending")]))
-    texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
-    return train(texts, table["toxic"].to_numpy())
+    # The network is trained in one task, so that the driver only ever holds the model.
+    fitted = sample.select("doc_id", "text", "toxic").repartition(1).mapInArrow(_trained, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else train(pa.array([], pa.string()), np.zeros(0))
+
+
+def _trained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [b for b in batches if b.num_rows]
+    if parts:
+        table = pa.Table.from_batches(parts)
+        table = table.take(pc.sort_indices(table, [("doc_id", "ascending")])).combine_chunks()
+        model = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
