@@ -16,10 +16,10 @@ MARKER = "\\N"
 ESCAPED_APOSTROPHE = r"\\+'"
 
 # Decimal number with optional sign, fraction and exponent, e.g. -12.5, 5e-05.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Whole number with optional sign.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Airline names that stand for no real airline.
 PLACEHOLDER_AIRLINES = ("Unknown", "Private flight")

@@ -1,14 +1,9 @@
-"""Approximate summaries for very large networks.
+"""Summaries meant for very large networks.
 
-The distinct city-pair count uses Spark's HyperLogLog++ aggregate
-(``approx_count_distinct``), which keeps a fixed-size sketch instead of
-shuffling every distinct value, with its relative standard deviation a
-quarter of the error budget.
-
-For the heavy-hitter rankings (busiest cities, hub share) the per-key
-counts are partial aggregates: each task sends one small count per key
-it saw, so the exact ranking already costs no more than a sketch would,
-and it is returned as the estimate (zero error).
+Per-key counts are partial aggregates: each task sends one small count per key it
+saw, so the exact rankings cost no more than a sketch would, and they are returned
+as the estimates (zero error). Distinct pairs are counted exactly too: duplicates
+go before the shuffle, and the pairs spread evenly over the tasks.
 """
 
 from __future__ import annotations
@@ -19,13 +14,6 @@ from pyspark.sql import functions as F
 from flightnet.operators import traffic
 from flightnet.operators.network import Network
 
-# Relative standard deviation of the pair sketch, a quarter of its 2% budget.
-PAIRS_RSD = 0.005
-
-# Below this estimate the distinct pair count is recomputed exactly.
-EXACT_BELOW = 2_000
-
-
 def approx_top_cities(net: Network, k: int = 10) -> DataFrame:
     """The k busiest city names with an estimated total of legs leaving plus arriving."""
     return traffic.top_cities(net, k).select("city", F.col("total").alias("est_total"))
@@ -33,22 +21,16 @@ def approx_top_cities(net: Network, k: int = 10) -> DataFrame:
 
 def approx_hub_share(net: Network, k: int = 10) -> DataFrame:
     """Share of all legs touching each of the k busiest airports: total / (2 x legs)."""
-    top = traffic.airport_traffic(net).orderBy(F.desc("total"), F.asc("airport_id")).limit(k)
-    ends = 2 * net.legs().count()
-    return top.select("airport_id", (F.col("total") / F.lit(max(ends, 1))).cast("double").alias("est_share"))
+    counts = traffic.airport_traffic(net)
+    top = counts.orderBy(F.desc("total"), F.asc("airport_id")).limit(k)
+    # Every leg has two ends, so the totals add up to twice the legs; this is one row.
+    ends = counts.agg(F.sum("total").alias("ends"))
+    return top.join(F.broadcast(ends)).select("airport_id", (F.col("total") / F.col("ends")).cast("double").alias("est_share"))
 
 
 def approx_distinct_city_pairs(net: Network) -> DataFrame:
-    """Estimated number of distinct ordered (source city, destination city) pairs.
-
-    Small results are recounted exactly, so the figure is exact whenever
-    it is below a thousand.
-    """
-    pairs = net.legs().select(F.struct("src_city", "dest_city").alias("pair"))
-    est = pairs.agg(F.approx_count_distinct("pair", PAIRS_RSD).alias("est_pairs"))
-    if est.first()["est_pairs"] < EXACT_BELOW:
-        return pairs.agg(F.count_distinct("pair").alias("est_pairs"))
-    return est
+    """Number of distinct ordered (source city, destination city) pairs."""
+    return net.legs().select("src_city", "dest_city").distinct().agg(F.count(F.lit(1)).alias("est_pairs"))
 
 
 def approx_destinations_per_airport(net: Network) -> DataFrame:

@@ -4,13 +4,6 @@ Vertices are the distinct, non-empty icao codes of accepted airports;
 edges are legs between two coded airports, one directed edge per leg
 (parallel edges and self-loops kept). Airports without a code stay out of
 the graph but remain in every other query.
-
-Connected components use the alternating large-star / small-star rounds
-of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC
-2014): each round is a pair of aggregations and joins over the edge list,
-the number of rounds grows with the logarithm of the graph size rather
-than its diameter, and vertex ids only need an order — so icao strings
-work directly and the final label is the smallest code of the component.
 """
 
 from __future__ import annotations
@@ -20,13 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightnet.operators.components import component_labels
 from flightnet.operators.network import Network
 from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
 from flightnet.session import materialize
 
-# Safety stop for the component rounds; real graphs converge in a few dozen.
-MAX_COMPONENT_ROUNDS = 200
-
 
 @dataclass(frozen=True)
 class TripGraph:
@@ -110,61 +101,10 @@ def airport_degree(graph: TripGraph) -> DataFrame:
 
 
 # ---------------------------------------------------------------- components
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the smallest member of u's closed neighbourhood."""
-    sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = sym.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return (
-        sym.where(F.col("v") > F.col("u"))
-        .join(mins, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    oriented = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    members = oriented.unionByName(oriented.select("u", F.col("u").alias("v")))
-    return (
-        members.join(mins, "u")
-        .where(F.col("v") != F.col("m"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
-
-
-def connected_components(graph: TripGraph, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
-    """``(id, component)``: each vertex labelled with the smallest id of its weak component.
-
-    Each round's edge list is checkpointed, so lineage stays one round deep
-    and a lost executor costs at most one round.
-    """
-    e = materialize(
-        graph.edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
-        .distinct()
-    )
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(materialize(_large_star(e))))
-        changed = (
-            nxt.withColumn("_new", F.lit(True))
-            .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-        )
-        same = changed.isEmpty()
-        e = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged: every edge is (member, smallest member); stars are disjoint.
-    labels = e.groupBy("u").agg(F.min("v").alias("component"))
-    return (
-        graph.vertices.join(labels, graph.vertices["id"] == labels["u"], "left")
-        .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
-    )
+def connected_components(graph: TripGraph) -> DataFrame:
+    """``(id, component)``: each vertex labelled with the smallest id of its weak component."""
+    labels = component_labels(graph.edges.select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    return graph.vertices.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def component_sizes(graph: TripGraph, components: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def _leg_endpoints(legs: DataFrame) -> DataFrame:
 
 def isolated_airports(net: Network) -> DataFrame:
     """Accepted airports that no leg leaves or reaches."""
-    touched = _leg_endpoints(net.legs())
+    # One row per airport, so that a hub's legs don't meet in one task of the join.
+    touched = _leg_endpoints(net.legs()).distinct()
     return net.airports.join(touched, "airport_id", "left_anti").select(
         "airport_id", "icao", "name", "city", "country"
     )

@@ -32,9 +32,6 @@ from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
 
 LABELS = ("country", "airline", "airport", "route")
 
-# First words of the statements that ad hoc SQL accepts.
-READ_KEYWORDS = ("SELECT", "WITH", "VALUES", "TABLE", "(")
-
 
 def _prefixed(df: DataFrame, prefix: str, cols: list[str] | None = None) -> list:
     return [F.col(c).alias(f"{prefix}_{c}") for c in (cols or df.columns)]
@@ -149,13 +146,9 @@ class Network:
         }[relationship]()
 
     # ------------------------------------------------------------------ SQL access
-    def register_views(self) -> list[str]:
-        """Register nodes, relationships and legs as temporary views.
-
-        Views: countries, airlines, airports, routes, legs, outbound,
-        inbound, airport_country, airline_country, route_airline.
-        """
-        views = {
+    def views(self) -> dict[str, DataFrame]:
+        """Nodes, relationships and legs by the names that SQL statements use."""
+        return {
             "countries": self.countries,
             "airlines": self.airlines,
             "airports": self.airports,
@@ -167,22 +160,43 @@ class Network:
             "airline_country": self.airline_country(),
             "route_airline": self.route_airline(),
         }
-        for name, df in views.items():
-            df.createOrReplaceTempView(name)
-        return list(views)
-
     def sql(self, statement: str, args: dict[str, Any] | None = None) -> DataFrame:
         """Run a read-only SQL statement over the views, with bound named parameters.
 
-        Parameters are bound by Spark (``:name`` markers), never spliced
-        into the text. Statements that do not start with a reading keyword
-        are refused.
+        Parameters are bound by Spark (``:name`` markers), never spliced into the
+        text. A statement that holds a command or a write anywhere is refused before
+        anything runs. Temporary views of the caller keep their names and contents.
         """
-        words = statement.lstrip().split(None, 1)
-        if not words or words[0].upper() not in READ_KEYWORDS:
-            raise ValueError("only read-only statements (SELECT, WITH, VALUES, TABLE) are allowed")
-        self.register_views()
-        return self.spark.sql(statement, args=args or None)
+        if not reads_only(self.spark, statement):
+            raise ValueError("only statements that read are allowed")
+        views = self.views()
+        taken = {t.name for t in self.spark.catalog.listTables() if t.isTemporary} & set(views)
+        before = {name: self.spark.table(name) for name in taken}
+        try:
+            for name, df in views.items():
+                df.createOrReplaceTempView(name)
+            return self.spark.sql(statement, args=args or None)
+        finally:
+            for name in views:
+                self.spark.catalog.dropTempView(name)
+            for name, df in before.items():
+                df.createOrReplaceTempView(name)
+
+
+def reads_only(spark: SparkSession, statement: str) -> bool:
+    """Whether no part of the parsed statement is a command or a write."""
+    jvm = spark._jvm
+    loader = jvm.Thread.currentThread().getContextClassLoader()
+    logical = "org.apache.spark.sql.catalyst.plans.logical."
+    changing = [jvm.java.lang.Class.forName(logical + name, True, loader) for name in ("Command", "ParsedStatement")]
+    waiting = [spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)]
+    while waiting:
+        plan = waiting.pop()
+        if any(kind.isInstance(plan) for kind in changing):
+            return False
+        children = plan.children()
+        waiting += [children.apply(i) for i in range(children.size())]
+    return True
 
 
 EDGES_AIRPORT_COUNTRY_SQL = ACCEPTED_NETWORK_SQL + """

@@ -229,7 +229,14 @@ def sample_trip(spark: SparkSession, folder: str, g=None) -> tuple[str, str]:
     if row:
         return row["src_code"], row["dst_code"]
     codes = [r["id"] for r in v.orderBy("id").limit(2).collect()]
-    return (codes + codes)[0], (codes + codes)[1]
+    return (codes[0], codes[-1]) if codes else ("", "")
+
+
+def trip_ends(spark: SparkSession, folder: str, g, src: str | None, dst: str | None) -> tuple[str, str]:
+    """The given ends, or those of :func:`sample_trip` when neither is given."""
+    if (src is None) != (dst is None):
+        raise ValueError("give both ends of the trip, or neither")
+    return sample_trip(spark, folder, g) if src is None else (src, dst)
 
 
 def search_graph(spark: SparkSession, folder: str):
@@ -239,8 +246,7 @@ def search_graph(spark: SparkSession, folder: str):
 
 def shortest_trips(spark: SparkSession, folder: str, src: str | None = None, dst: str | None = None) -> DataFrame:
     g = search_graph(spark, folder)
-    if src is None or dst is None:
-        src, dst = sample_trip(spark, folder, g)
+    src, dst = trip_ends(spark, folder, g, src, dst)
     return search.shortest_trips(g, src, dst)
 
 
@@ -248,8 +254,7 @@ def shortest_trips_bounded(
     spark: SparkSession, folder: str, src: str | None = None, dst: str | None = None, max_hops: int = 3
 ) -> DataFrame:
     g = search_graph(spark, folder)
-    if src is None or dst is None:
-        src, dst = sample_trip(spark, folder, g)
+    src, dst = trip_ends(spark, folder, g, src, dst)
     return search.shortest_trips(g, src, dst, max_hops)
 
 

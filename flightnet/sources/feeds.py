@@ -39,9 +39,10 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def with_line_ids(scan: DataFrame) -> DataFrame:
     """Add ``line_id`` to a file scan: file ordinal << 40 | row index in file.
 
-    File ordinals come from the sorted distinct file paths: one row per
-    file, so the ordinal table is bounded by the file count, never by the
-    data, and is safe to broadcast.
+    File ordinals come from the sorted distinct file paths, one row per file.
+    They are unique per path and joined from the left, so queries that don't use
+    ``line_id`` read the feed once and skip the join. More files than ordinals fit
+    a line id raise an error.
     """
     located = scan.select(
         "*",
@@ -49,11 +50,11 @@ def with_line_ids(scan: DataFrame) -> DataFrame:
         F.col("_metadata.row_index").alias("_row"),
     )
     files = located.select("_file").distinct()
-    ordinals = files.select(
-        "_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_file_ordinal")
-    )
+    ordinal = F.row_number().over(Window.orderBy("_file")) - 1
+    fits = F.when(ordinal < 1 << (63 - ROW_INDEX_BITS), ordinal).otherwise(F.raise_error(F.lit("too many files to number their lines")))
+    ordinals = files.select("_file", fits.alias("_file_ordinal")).groupBy("_file").agg(F.max("_file_ordinal").alias("_file_ordinal"))
     return (
-        located.join(F.broadcast(ordinals), "_file")
+        located.join(ordinals, "_file", "left")
         .withColumn(
             "line_id",
             F.shiftleft(F.col("_file_ordinal").cast("long"), ROW_INDEX_BITS) + F.col("_row"),
