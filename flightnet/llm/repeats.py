@@ -13,8 +13,6 @@ somewhere else, in the same text or another. The work runs in four steps:
 3. Each shard sends one sorted key for each different string of ``width`` bytes.
    Ranges of these keys are merged over all shards by binary search.
 4. Answers return to the shards' segments and become byte spans of the texts.
-
-Equal texts are handled once and count as repeats of each other.
 """
 
 from __future__ import annotations
@@ -30,7 +28,6 @@ from pyspark.sql.types import StructType
 
 from flightnet.llm.batches import blocks, flat_bytes
 from flightnet.llm.hashing import SpanHashes, mix
-from flightnet.session import materialize
 
 WIDTH = 400
 # One position in 64 is an anchor; an anchor is the 40 bytes from there.
@@ -77,12 +74,8 @@ def _segment_rows(width: int):
             out: list[tuple] = []
             data, offsets = flat_bytes(batch["text"])
             at, grams = anchors(data, offsets)
-            for row, (key, copies, lone) in enumerate(
-                zip(batch["key"].to_pylist(), batch["copies"].to_pylist(), batch["lone"], strict=True)
-            ):
+            for row, (key, lone) in enumerate(zip(batch["key"].to_pylist(), batch["lone"], strict=True)):
                 first, end = offsets[row], offsets[row + 1]
-                if copies > 1 and end - first >= width:
-                    out.append((key, int(end - first), True, -1, None))
                 lone = np.sort(lone.values.to_numpy()) if lone.is_valid else np.zeros(0, np.int64)
                 starts = np.concatenate([[0], lone + 1])
                 ends = np.concatenate([lone + ANCHOR_BYTES - 1, [end - first]])
@@ -92,12 +85,12 @@ def _segment_rows(width: int):
                     # A piece must fit a shard; pieces overlap so that each string starts in one of them.
                     for cut in range(start, stop - width + 1, SHARD_BYTES // 2):
                         piece = data[first + cut : first + min(stop, cut + SHARD_BYTES // 2 + width - 1)]
-                        out.append((key, int(cut), copies > 1, order, piece.tobytes()))
+                        out.append((key, int(cut), order, piece.tobytes()))
             if out:
                 columns = list(zip(*out, strict=True))
-                kinds = [pa.binary(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()]
+                kinds = [pa.binary(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["key", "at", "copied", "rank", "bytes"]
+                    [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["key", "at", "rank", "bytes"]
                 )
 
     return run
@@ -176,14 +169,13 @@ def _sorted_shards(width: int, ranges: int):
     """Finds what repeats in each shard, and the keys to hold against the other shards."""
 
     def shard(pieces: list[tuple], name: int) -> pa.RecordBatch:
-        data = np.frombuffer(b"".join(p[3] for p in pieces), np.uint8)
-        sizes = np.array([len(p[3]) for p in pieces])
+        data = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
+        sizes = np.array([len(p[2]) for p in pieces])
         offsets = np.cumsum(sizes) - sizes
         inside = np.zeros(len(data), bool)
         repeated = np.zeros(len(data), bool)
-        for offset, size, piece in zip(offsets, sizes, pieces, strict=True):
+        for offset, size in zip(offsets, sizes, strict=True):
             inside[offset : offset + size - width + 1] = True
-            repeated[offset : offset + size - width + 1] = piece[2]
         order = suffix_array(data, width)
         groups = np.cumsum(common_prefixes(data, order, width) < width)
         order, groups = order[inside[order]], groups[inside[order]]
@@ -192,7 +184,7 @@ def _sorted_shards(width: int, ranges: int):
         repeated[order[np.repeat(counts > 1, counts)]] = True
         chosen = order[firsts]
         keys = SpanHashes(data).spans(chosen, chosen + width)
-        # A copied text repeats as a whole, so only lone strings wait for an answer.
+        # Only strings that are lone in this shard wait for an answer.
         asks = np.where(repeated[chosen], -1, chosen).astype(np.int32)
         by = np.argsort(keys)
         keys, asks = keys[by], asks[by]
@@ -213,12 +205,12 @@ def _sorted_shards(width: int, ranges: int):
         task = TaskContext.get()
         name, held, pieces = (task.partitionId() if task else 0) << 32, 0, []
         for batch in batches:
-            for piece in zip(*(batch[c].to_pylist() for c in ("key", "at", "copied", "bytes")), strict=True):
-                if held + len(piece[3]) > SHARD_BYTES:
+            for piece in zip(*(batch[c].to_pylist() for c in ("key", "at", "bytes")), strict=True):
+                if held + len(piece[2]) > SHARD_BYTES:
                     yield shard(pieces, name)
                     name, held, pieces = name + 1, 0, []
                 pieces.append(piece)
-                held += len(piece[3])
+                held += len(piece[2])
         if pieces:
             yield shard(pieces, name)
 
@@ -272,33 +264,23 @@ def _spans(width: int):
 def repeated_spans(rows: DataFrame, width: int = WIDTH) -> DataFrame:
     """``(key, edges)``: where strings of ``width`` bytes that repeat lie in each text.
 
-    ``rows`` has ``text`` and ``key`` (16 bytes, one for each different text); rows may
-    be copies of each other. ``edges`` holds the start and end byte of one span after the other; a
-    text may have several rows, and their spans may overlap.
+    ``rows`` are those of ``keyed``. ``edges`` holds the start and end byte of one span
+    after the other; a text may have several rows, and their spans may overlap.
     """
-    # An anchor is lone if all its places are one place of one text and of its copies.
     lone = (
         rows.select("key", "text")
         .mapInArrow(_anchor_rows, "gram long, key binary, at long")
         .groupBy("gram")
-        .agg(F.min("key").alias("key"), F.max("key").alias("last"), F.min("at").alias("at"), F.max("at").alias("end"))
-        .where("key = last AND at = end")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("at").alias("at"))
+        .where("n = 1")
         .groupBy("key")
         .agg(F.collect_list("at").alias("lone"))
     )
-    texts = rows.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    # Beside its segments, a text with copies has a row without bytes: all of it repeats.
-    segments = materialize(
-        texts.join(lone, "key", "left")
-        .select("key", "text", "copies", "lone")
-        .mapInArrow(_segment_rows(width), "key binary, at long, copied boolean, rank long, bytes binary")
-    )
-    size = segments.agg(F.coalesce(F.sum(F.octet_length("bytes")), F.lit(0))).first()[0]
-    shards, ranges = size // (4 * SHARD_BYTES) + 1, size // (4 * SHARD_BYTES) + 1
-    whole = segments.where("bytes IS NULL").select("key", F.array(F.lit(0).cast("long"), "at").alias("edges"))
-    return whole.unionByName(
-        segments.where("bytes IS NOT NULL")
-        .repartitionByRange(shards, "rank", "key", "at")
+    # All columns of the rows go along, so that one shuffle of the texts serves this join and the last one.
+    segments = rows.join(lone, "key", "left").mapInArrow(_segment_rows(width), "key binary, at long, rank long, bytes binary")
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        segments.repartitionByRange("rank", "key", "at")
         .sortWithinPartitions("rank", "key", "at")
         .mapInArrow(_sorted_shards(width, ranges), _SHARD_ROWS)
         .groupBy("part")
@@ -309,9 +291,14 @@ def repeated_spans(rows: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def keyed(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The other columns of ``docs`` as ``row``, beside its ``text`` (empty if null) and that text's ``key``."""
+    """The other columns of ``docs`` as ``row``, beside its ``text`` (empty if null) and a ``key`` of both.
+
+    Copies of a text have keys of their own, so that a large group of them spreads
+    over the tasks. Rows that are equal in all columns share a key and its spans.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), whole.alias("text"), F.unhex(F.md5(whole.cast("binary"))).alias("key"))
+    return docs.select(row.alias("row"), whole.alias("text"), F.unhex(F.md5(F.concat(F.to_json(row), whole).cast("binary"))).alias("key"))
 
 
 def _joined(edges: np.ndarray) -> np.ndarray:
@@ -344,7 +331,7 @@ def without_repeats(docs: DataFrame, text: str = "text", width: int = WIDTH) ->
     whole. What is kept may split a character whose bytes only partly repeat.
     """
     rows = keyed(docs, text)
-    spans = repeated_spans(rows.select("key", "text"), width).groupBy("key").agg(F.flatten(F.collect_list("edges")).alias("edges"))
+    spans = repeated_spans(rows, width).groupBy("key").agg(F.flatten(F.collect_list("edges")).alias("edges"))
     added = StructType.fromDDL("kept binary, removed array<struct<start: bigint, end: bigint>>")
     schema = StructType(rows.select("row").schema.fields + added.fields)
     return rows.join(spans, "key", "left").select("row", "text", "edges").mapInArrow(_cut, schema)
