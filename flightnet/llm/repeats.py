@@ -160,6 +160,15 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     return shared[order]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with all first bytes together, then all second ones: sorted keys and small positions then compress."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _runs(flags: np.ndarray) -> np.ndarray:
     """Start and end of each run of true flags, in turn."""
     return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
@@ -190,7 +199,7 @@ def _sorted_shards(width: int, ranges: int):
         keys, asks = keys[by], asks[by]
         cuts = np.searchsorted(keys, np.array([(r << 64) // ranges for r in range(ranges)], np.uint64))
         cuts = np.append(cuts, len(keys))
-        rows = [(int(r), 0, keys[a:b].tobytes(), asks[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        rows = [(int(r), 0, _planes(keys[a:b]), _planes(asks[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
         home = name % ranges
         rows.append((home, 1, b"", _runs(repeated).astype(np.int32).tobytes()))
         places = np.array([[p[1], o, s] for p, o, s in zip(pieces, offsets, sizes, strict=True)], np.int64)
@@ -224,12 +233,12 @@ def _merge(table: pa.Table) -> pa.Table:
     """Holds the sorted keys of one range against each other; the shards' own rows pass through."""
     kinds = table["kind"].to_numpy()
     asked = table.filter(pa.array(kinds == 0))
-    runs = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+    runs = [_from_planes(k, np.uint64) for k in asked["keys"].to_pylist()]
     everything = np.sort(np.concatenate([*runs, np.zeros(0, np.uint64)]))
     found = []
     for run, asks in zip(runs, asked["values"].to_pylist(), strict=True):
         times = np.searchsorted(everything, run, side="right") - np.searchsorted(everything, run, side="left")
-        asks = np.frombuffer(asks, np.int32)
+        asks = _from_planes(asks, np.int32)
         found.append(asks[(times > 1) & (asks >= 0)].tobytes())
     answers = asked.set_column(2, "kind", pa.array([3] * len(runs), pa.int32())).set_column(3, "keys", pa.array([b""] * len(runs), pa.binary())).set_column(4, "values", pa.array(found, pa.binary()))
     return pa.concat_tables([t.cast(table.schema) for t in (table.filter(pa.array(kinds != 0)), answers)])
