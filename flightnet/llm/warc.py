@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNull
 
 END = "\r\n\r\n"
-PARTITION_BYTES = 64 << 20
+PARTITION_BYTES = 16 << 20
 BATCH_BYTES = 8 << 20
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 # Column, and the header it is read from.
