@@ -45,8 +45,8 @@ from flightnet.sources.feeds import Feeds
 LOADED = "loaded"
 ENTITY_ORDER = ("country", "airline", "airport", "route")
 
-# Columns of an accepted airport that legs carry for each end.
-LEG_END_COLUMNS = ("airport_id", "name", "icao", "city", "country")
+# Columns of an accepted airport that checked routes carry for each end; unused ones are pruned.
+END_COLUMNS = tuple(c for c in schemas.AIRPORTS.fieldNames() if c != "airport_id")
 
 
 def accept_countries(country_feed: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def check_airports(airport_feed: DataFrame, countries: DataFrame) -> DataFrame:
 def _end(airports: DataFrame, prefix: str) -> DataFrame:
     return airports.select(
         F.col("airport_id").alias(f"_{prefix}_key"),
-        *[F.col(c).alias(f"{prefix}_{c}") for c in LEG_END_COLUMNS if c != "airport_id"],
+        *[F.col(c).alias(f"{prefix}_{c}") for c in END_COLUMNS],
         F.lit(True).alias(f"{prefix}_found"),
     )
 
@@ -173,7 +173,7 @@ def check_routes(route_feed: DataFrame, airports: DataFrame, airlines: DataFrame
         (missing_airport, "unknown_airport"),
         (missing_airline, "unknown_airline"),
     )
-    ends = [f"{p}_{c}" for p in ("src", "dst") for c in LEG_END_COLUMNS if c != "airport_id"]
+    ends = [f"{p}_{c}" for p in ("src", "dst") for c in END_COLUMNS]
     return joined.select(
         "route_id", "airline_id", "src_airport_id", "dst_airport_id",
         "codeshare", "stops", "equipment", "received_at",

@@ -15,8 +15,8 @@ relationship       source -> target                  join
 =================  ================================  ========================
 
 Legs are routes with both airports resolved. When the network comes
-straight from validation, legs reuse the airport ends resolved while
-validating, so no extra join runs.
+straight from validation, legs and the two airport-route relationships reuse
+the airport ends resolved while validating, so no extra join runs.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightnet.operators.ingest import LEG_COLUMNS, Load
+from flightnet import schemas
+from flightnet.operators.ingest import LEG_COLUMNS, LOADED, Load
 from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
+from flightnet.session import materialize
 
 LABELS = ("country", "airline", "airport", "route")
 
@@ -44,10 +46,15 @@ class Network:
     airports: DataFrame
     routes: DataFrame
     _legs: DataFrame | None = field(default=None, repr=False)
+    _resolved: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def from_load(cls, load: Load) -> "Network":
-        return cls(load.countries, load.airlines, load.airports, load.routes, load.legs)
+        return cls(load.countries, load.airlines, load.airports, load.routes, load.legs, load.route_status.where(F.col("status") == LOADED))
+
+    def materialized(self) -> "Network":
+        """The same four tables, validated once and checkpointed."""
+        return Network(*[materialize(self.nodes(label)) for label in LABELS])
 
     @property
     def spark(self) -> SparkSession:
@@ -87,8 +94,17 @@ class Network:
         ).select(*LEG_COLUMNS)
 
     # ------------------------------------------------------------------ relationships
+    def _beside_end(self, end: str, airport_side: str, route_side: str) -> DataFrame:
+        """Routes beside the airport that validation found for one end of them."""
+        airport = [F.col(f"{end}_{c}").alias(f"{airport_side}_{c}") for c in schemas.AIRPORTS.fieldNames()]
+        route = _prefixed(self.routes, route_side)
+        both = [*airport, *route] if airport_side == "source" else [*route, *airport]
+        return self._resolved.where(F.col(f"{end}_airport_id").isNotNull()).select(*both)
+
     def outbound(self) -> DataFrame:
         """Airport OUTBOUND route: every route with a source, beside its source airport."""
+        if self._resolved is not None:
+            return self._beside_end("src", "source", "target")
         a, r = self.airports, self.routes.where(F.col("src_airport_id").isNotNull())
         j = a.alias("a").join(r.alias("r"), F.col("a.airport_id") == F.col("r.src_airport_id"))
         return j.select(
@@ -98,6 +114,8 @@ class Network:
 
     def inbound(self) -> DataFrame:
         """Route INBOUND airport: every route with a destination, beside its destination airport."""
+        if self._resolved is not None:
+            return self._beside_end("dst", "target", "source")
         a, r = self.airports, self.routes.where(F.col("dst_airport_id").isNotNull())
         j = r.alias("r").join(a.alias("a"), F.col("r.dst_airport_id") == F.col("a.airport_id"))
         return j.select(
@@ -160,6 +178,7 @@ class Network:
             "airline_country": self.airline_country(),
             "route_airline": self.route_airline(),
         }
+
     def sql(self, statement: str, args: dict[str, Any] | None = None) -> DataFrame:
         """Run a read-only SQL statement over the views, with bound named parameters.
 

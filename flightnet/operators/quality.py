@@ -93,17 +93,18 @@ LATE_BLOCK_BITS = 16
 def late_route_lines(feeds: Feeds, delivery_hours: int = 6) -> DataFrame:
     """Route lines that belong to an earlier delivery than a line delivered before them.
 
-    Arrival order is the line order within each feed file. Lines arrive in
-    deliveries of ``delivery_hours``-long windows of ``received_at``; small
+    Arrival order is the line order within each feed file, and the order of the
+    files' paths. Lines arrive in deliveries of ``delivery_hours``-long windows of ``received_at``; small
     jitter inside one delivery is normal. A line is late when its stamp
     falls in an earlier delivery window than the latest stamp seen before
-    it in the same file. ``latest_before`` is that stamp and
+    it, in whichever file. ``latest_before`` is that stamp and
     ``late_by_seconds`` the gap.
 
     The running maximum is computed without sorting a whole file in one
     task: lines are cut into fixed blocks of 65,536 consecutive lines, the
     maximum of each block is aggregated, a prefix maximum runs over the
-    (few) block maxima, and a running maximum runs inside each block.
+    (few) block maxima of each file and another over the files' maxima, and a
+    running maximum runs inside each block.
     """
     window_micros = delivery_hours * 3_600_000_000
     routes = feeds.routes.select(
@@ -118,6 +119,11 @@ def late_route_lines(feeds: Feeds, delivery_hours: int = 6) -> DataFrame:
             Window.partitionBy("file_ordinal").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         ).alias("prior_blocks_max"),
     )
+    # One row per file.
+    before_file = block_max.groupBy("file_ordinal").agg(F.max("block_max").alias("file_max")).select(
+        "file_ordinal",
+        F.max("file_max").over(Window.orderBy("file_ordinal").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_files_max"),
+    )
     within = Window.partitionBy("block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
     lines = routes.withColumn("prior_in_block", F.max("received_at").over(within))
 
@@ -125,8 +131,8 @@ def late_route_lines(feeds: Feeds, delivery_hours: int = 6) -> DataFrame:
         return F.floor(F.unix_micros(c) / window_micros)
 
     return (
-        lines.join(before_block, ["file_ordinal", "block"])
-        .withColumn("latest_before", F.greatest("prior_in_block", "prior_blocks_max"))
+        lines.join(before_block.join(before_file, "file_ordinal"), ["file_ordinal", "block"])
+        .withColumn("latest_before", F.greatest("prior_in_block", "prior_blocks_max", "prior_files_max"))
         .where(delivery(F.col("received_at")) < delivery(F.col("latest_before")))
         .select(
             "line_id", "airline_id", "src_airport_id", "dst_airport_id", "received_at", "latest_before",

@@ -378,7 +378,7 @@ def load_network(spark: SparkSession, folder: str, target: str | None = None) ->
 def store_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Save the accepted network twice into ``target`` and report what reads back."""
     path = _target(spark, target, "network-store")
-    net = network(spark, folder)
+    net = network(spark, folder).materialized()
     store.save_network(net, path)
     store.save_network(net, path)
     return store.store_summary(spark, path, "n_rows_read")
@@ -410,35 +410,46 @@ def adhoc_sql(
 
 
 # ---------------------------------------------------------------- streaming
-def _stream_setup(spark: SparkSession, folder: str, label: str):
-    work = scratch_path(spark, label)
+def _stream_setup(spark: SparkSession, folder: str, work: str, files_per_trigger: int):
     airports, airlines = streams.fixed_lookups(load(spark, folder), f"{work}/lookups")
     source, glob = streams.route_feed_source(spark, folder)
-    return work, streams.route_stream(spark, source, glob), airports, airlines
+    return streams.route_stream(spark, source, glob, files_per_trigger), airports, airlines
+
 
+def stream_route_ingest(
+    spark: SparkSession, folder: str, target: str | None = None, files_per_trigger: int = streams.FILES_PER_TRIGGER
+) -> DataFrame:
+    """Stream the route feed through validation into an appended routes table; return that table.
 
-def stream_route_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the route feed through validation into an appended routes table; return that table."""
-    work, lines, airports, airlines = _stream_setup(spark, folder, "route-stream")
-    q = streams.start_route_ingest(lines, airports, airlines, f"{work}/out", f"{work}/checkpoint")
-    q.awaitTermination()
+    A further call with the same ``target`` goes on from the progress saved there. That
+    holds for every stream job.
+    """
+    work = _target(spark, target, "route-stream")
+    lines, airports, airlines = _stream_setup(spark, folder, work, files_per_trigger)
+    streams.start_route_ingest(lines, airports, airlines, f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return streams.read_appended(spark, f"{work}/out/routes")
 
 
-def _snapshot_job(spark: SparkSession, folder: str, label: str, build) -> DataFrame:
-    work, lines, airports, airlines = _stream_setup(spark, folder, label)
-    q = streams.start_snapshot(build(lines, airports, airlines), f"{work}/snapshot", f"{work}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/snapshot")
+def _counted_stream(spark: SparkSession, folder: str, work: str, files_per_trigger: int, count) -> DataFrame:
+    lines, airports, airlines = _stream_setup(spark, folder, work, files_per_trigger)
+    counted = lambda batch: count(batch, airports, airlines)
+    streams.start_counts(lines, counted, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    return streams.running_counts(spark, f"{work}/counts")
 
 
-def stream_load_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _snapshot_job(spark, folder, "status-stream", streams.load_report_counts)
+def stream_load_report(
+    spark: SparkSession, folder: str, target: str | None = None, files_per_trigger: int = streams.FILES_PER_TRIGGER
+) -> DataFrame:
+    return _counted_stream(spark, folder, _target(spark, target, "status-stream"), files_per_trigger, streams.status_counts)
 
 
-def stream_city_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    return _snapshot_job(spark, folder, "city-stream", streams.city_traffic_counts)
+def stream_city_traffic(
+    spark: SparkSession, folder: str, target: str | None = None, files_per_trigger: int = streams.FILES_PER_TRIGGER
+) -> DataFrame:
+    return _counted_stream(spark, folder, _target(spark, target, "city-stream"), files_per_trigger, streams.city_counts)
 
 
-def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return _snapshot_job(spark, folder, "hourly-stream", streams.hourly_arrival_counts)
+def stream_arrivals_per_hour(
+    spark: SparkSession, folder: str, target: str | None = None, files_per_trigger: int = streams.FILES_PER_TRIGGER
+) -> DataFrame:
+    return _counted_stream(spark, folder, _target(spark, target, "hourly-stream"), files_per_trigger, streams.hourly_counts)

@@ -14,13 +14,15 @@ Restart safety:
   top of Spark's at-least-once ``foreachBatch``). Route ids come from the
   line's file and row, with file ordinals kept in a small registry that
   is itself written per batch, so a replay assigns the same ids.
-* The running counts are stateful aggregations whose state lives in the
-  query's checkpoint; each trigger overwrites a snapshot table with the
-  complete result.
+* The running counts keep one small table of counts per micro-batch, in the
+  same kind of folder; their sum is the complete result. Each batch joins and
+  aggregates as a batch query, so adaptive execution splits a hub's lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +33,10 @@ from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
 from flightnet.sources.feeds import ROW_INDEX_BITS
 
 
+# Files in one micro-batch, so that a long backlog is saved step by step.
+FILES_PER_TRIGGER = 1000
+
+
 def route_feed_source(spark: SparkSession, folder: str) -> tuple[str, str | None]:
     """Where the route feed of ``folder`` streams from: its own folder, or one file picked by name."""
     path = f"{folder.rstrip('/')}/route_feed.parquet"
@@ -41,13 +47,11 @@ def route_feed_source(spark: SparkSession, folder: str) -> tuple[str, str | None
 
 
 def route_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Route lines arriving as Parquet files under ``source``, with their file and row."""
-    reader = spark.readStream.schema(schemas.ROUTE_FEED)
+    reader = spark.readStream.schema(schemas.ROUTE_FEED).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
@@ -62,10 +66,6 @@ def fixed_lookups(load: Load, folder: str) -> tuple[DataFrame, DataFrame]:
     return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
 
 
-def _checked(lines: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
-    return check_routes(lines, airports, airlines)
-
-
 # ---------------------------------------------------------------- exactly-once ingest
 def _file_ordinals(batch: DataFrame, registry: str, batch_id: int) -> DataFrame:
     """``(_file, _file_ordinal)`` for this batch's files, registering new files under ``batch_id``.
@@ -98,7 +98,8 @@ def start_route_ingest(
         with_ids = batch.join(F.broadcast(ordinals), "_file").withColumn(
             "line_id", F.shiftleft("_file_ordinal", ROW_INDEX_BITS) + F.col("_row")
         )
-        status = _checked(with_ids, airports, airlines).persist()
+        checked = check_routes(with_ids, airports, airlines)
+        status = checked.select(*schemas.ROUTES.fieldNames(), "status", "raw").persist()
         accepted(status, schemas.ROUTES).write.mode("overwrite").parquet(f"{out}/routes/batch_id={batch_id}")
         rejects_of("route", status).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
         status.unpersist()
@@ -115,28 +116,15 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-# ---------------------------------------------------------------- running aggregates
-def _snapshot_sink(agg: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    return (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(write_snapshot)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def load_report_counts(lines: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Running count of lines per load status."""
-    return _checked(lines, airports, airlines).groupBy("status").agg(F.count(F.lit(1)).alias("n_rows"))
+# ---------------------------------------------------------------- running counts
+def status_counts(lines: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Lines per load status."""
+    return check_routes(lines, airports, airlines).groupBy("status").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def city_traffic_counts(lines: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Running legs leaving, arriving and in total per city name."""
-    legs = _checked(lines, airports, airlines).where(
+def city_counts(lines: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Legs leaving, arriving and in total per city name."""
+    legs = check_routes(lines, airports, airlines).where(
         (F.col("status") == LOADED) & F.col("src_airport_id").isNotNull() & F.col("dst_airport_id").isNotNull()
     )
     ends = legs.select(
@@ -150,19 +138,32 @@ def city_traffic_counts(lines: DataFrame, airports: DataFrame, airlines: DataFra
     return ends.groupBy("city").agg(out.alias("out_count"), (total - out).alias("in_count"), total.alias("total"))
 
 
-def hourly_arrival_counts(lines: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Lines and loaded lines per whole UTC hour of ``received_at``; no watermark, so late lines count."""
-    checked = _checked(lines, airports, airlines)
+def hourly_counts(lines: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Lines and loaded lines per whole UTC hour of ``received_at``; late lines count."""
     return (
-        checked.groupBy(F.window("received_at", "1 hour").alias("w"))
+        check_routes(lines, airports, airlines)
+        .groupBy(F.window("received_at", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("status") == LOADED).alias("n_loaded"))
         .select(F.col("w.start").alias("window_start"), "n_lines", "n_loaded")
     )
 
 
-def start_snapshot(agg: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a running aggregate, keeping its complete current result in ``table``."""
-    return _snapshot_sink(agg, table, checkpoint, trigger)
+def start_counts(
+    lines: DataFrame, count: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Add the counts of each micro-batch, as ``count`` gives them, to ``table``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        count(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def running_counts(spark: SparkSession, table: str) -> DataFrame:
+    """What :func:`start_counts` counted so far: the first column is the key, the others are summed."""
+    key, *counts = read_appended(spark, table).columns
+    return read_appended(spark, table).groupBy(key).agg(*[F.sum(c).alias(c) for c in counts])
 
 
 STREAM_LOAD_REPORT_SQL = ACCEPTED_NETWORK_SQL + """

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from flightnet import schemas
+from flightnet.operators import traffic
 from flightnet.operators.ingest import validate
 from flightnet.operators.loading import load_feeds
 from flightnet.operators.network import Network
@@ -42,6 +46,9 @@ def test_store_round_trip_and_reset(spark, sf001, scratch):
         got = back.nodes(entity)
         assert got.schema == schemas.TABLE_SCHEMAS[entity]
         assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(expected))
+    assert as_multiset(spark_rows(traffic.city_traffic(back))) == as_multiset(spark_rows(traffic.city_traffic(net)))
+    for relationship in ("outbound", "inbound"):
+        assert as_multiset(spark_rows(back.edges(relationship))) == as_multiset(spark_rows(net.edges(relationship)))
     store.reset_store(spark, scratch)
     store.reset_store(spark, scratch)
     for entity in store.TABLE_NAMES:
@@ -114,16 +121,41 @@ def test_running_counts_survive_restart(spark, odd, scratch):
     os.makedirs(source)
     load = validate(read_feeds(spark, odd))
     airports, airlines = streams.fixed_lookups(load, f"{scratch}/lookups")
+    counts = {"status": streams.status_counts, "city": streams.city_counts}
     for batch in (parts[:2], parts[2:]):
         for name in batch:
             shutil.copy(f"{staged}/{name}", f"{source}/{name}")
         stream = streams.route_stream(spark, source, max_files_per_trigger=1)
-        for label, build in (("status", streams.load_report_counts), ("city", streams.city_traffic_counts)):
-            streams.start_snapshot(
-                build(stream, airports, airlines), f"{scratch}/{label}", f"{scratch}/{label}-ckpt"
-            ).awaitTermination()
-    statuses = {r.status: r.n_rows for r in spark.read.parquet(f"{scratch}/status").collect()}
+        for label, count in counts.items():
+            counted = lambda batch, count=count: count(batch, airports, airlines)
+            streams.start_counts(stream, counted, f"{scratch}/{label}", f"{scratch}/{label}-ckpt").awaitTermination()
+    statuses = {r.status: r.n_rows for r in streams.running_counts(spark, f"{scratch}/status").collect()}
     expected = {r.status: r.n_rows for r in load.report().collect() if r.entity == "route"}
     assert statuses == expected
-    cities = spark_rows(spark.read.parquet(f"{scratch}/city"))
+    cities = spark_rows(streams.running_counts(spark, f"{scratch}/city"))
     assert as_multiset(cities) == as_multiset(spark_rows(jobs.city_traffic(spark, odd)))
+
+
+def test_stream_jobs_resume_and_replay_a_half_written_batch(spark, odd, scratch, monkeypatch):
+    for name in ("country_feed", "airline_feed", "airport_feed"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    read_feeds(spark, odd).route_lines.repartition(3).write.parquet(f"{scratch}/route_feed.parquet")
+    rejects_of, seen = streams.rejects_of, []
+
+    def stopped(entity, checked):
+        seen.append(entity)
+        if len(seen) == 2:
+            raise RuntimeError("stopped after the second batch's routes, before its rejects")
+        return rejects_of(entity, checked)
+
+    monkeypatch.setattr(streams, "rejects_of", stopped)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_route_ingest(spark, scratch, f"{scratch}/target", files_per_trigger=1)
+    expected = as_multiset(spark_rows(jobs.ingest_routes(spark, odd).drop("route_id")))
+    for _ in range(2):
+        got = jobs.stream_route_ingest(spark, scratch, f"{scratch}/target", files_per_trigger=1)
+        assert as_multiset(spark_rows(got.drop("route_id"))) == expected
+        assert got.select("route_id").distinct().count() == got.count()
+    assert len(seen) == 4
+    hours = [spark_rows(jobs.stream_arrivals_per_hour(spark, scratch, f"{scratch}/hours", files_per_trigger=2)) for _ in range(2)]
+    assert hours[0] and as_multiset(hours[0]) == as_multiset(hours[1])

@@ -29,3 +29,10 @@ def test_no_python_or_cartesian(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in text
+
+
+def test_relationships_reuse_the_validation_joins(spark, sf001):
+    joins = lambda df: plan_text(df).count("Join ")
+    routes = joins(jobs.ingest_routes(spark, sf001))
+    for job in (jobs.edges_outbound, jobs.edges_inbound):
+        assert joins(job(spark, sf001)) == routes

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
+from flightnet import schemas
 from flightnet.operators import quality
 from flightnet.operators.ingest import validate
 from flightnet.operators.network import Network
 from flightnet.plans import jobs
-from flightnet.sources.feeds import read_feeds
+from flightnet.sources.feeds import read_feeds, with_line_ids
+from oracle import as_multiset, spark_rows
 
 
 def brute_late_lines(path: str, hours: int = 6) -> set[int]:
@@ -55,3 +59,13 @@ def test_adhoc_sql_refuses_writes(spark, sf001):
     net = Network.from_load(validate(read_feeds(spark, sf001)))
     with pytest.raises(ValueError):
         net.sql("DROP VIEW airports")
+
+
+def test_late_lines_are_the_same_in_one_file_and_in_many(spark, sf001, scratch):
+    lines = pq.read_table(f"{sf001}/route_feed.parquet")
+    for k, start in enumerate(range(0, len(lines), 500)):
+        pq.write_table(lines.slice(start, 500), f"{scratch}/part-{k:03}.parquet")
+    whole = read_feeds(spark, sf001)
+    split = replace(whole, routes=with_line_ids(spark.read.schema(schemas.ROUTE_FEED).parquet(scratch)))
+    one, many = (as_multiset(spark_rows(quality.late_route_lines(f).drop("line_id"))) for f in (whole, split))
+    assert one and one == many
