@@ -30,8 +30,11 @@ from flightnet.llm.batches import blocks, flat_bytes
 from flightnet.llm.hashing import SpanHashes, mix
 
 WIDTH = 400
-# One position in 64 is an anchor; an anchor is the 40 bytes from there.
-ANCHOR_BITS, ANCHOR_BYTES = 6, 40
+# One position in 80 is an anchor; an anchor is the 40 bytes from there. Rarer anchors
+# take less room, but more strings of 400 bytes then hold none and must be sorted.
+ANCHOR_SPACING, ANCHOR_BYTES = 80, 40
+# Bytes that name a text: enough to tell any number of texts apart, and no more, as every anchor carries them.
+KEY_BYTES = 12
 # Positions in a shard take 20 bits, so that two ranks and a position fit one sort key.
 POSITION_BITS = 20
 SHARD_BYTES = (1 << POSITION_BITS) - 2
@@ -46,7 +49,7 @@ def words_at(data: np.ndarray) -> np.ndarray:
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the anchors that lie in one text, and their hashes."""
     words = words_at(data)
-    at = np.flatnonzero((words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - ANCHOR_BITS) == 0)
+    at = np.flatnonzero(words * np.uint64(0x9E3779B97F4A7C15) < np.uint64((1 << 64) // ANCHOR_SPACING))
     ends = offsets[np.searchsorted(offsets, at, side="right")] if len(at) else at
     at = at[at + ANCHOR_BYTES <= ends]
     grams = np.zeros(len(at), np.uint64)
@@ -263,7 +266,7 @@ def _spans(width: int):
         for i, (at, offset, size) in enumerate(places):
             spans = _runs(starts[offset : offset + size]).reshape(-1, 2)
             if len(spans):
-                out.append((keys[16 * i : 16 * i + 16], (spans + [at, at + width - 1]).ravel()))
+                out.append((keys[KEY_BYTES * i : KEY_BYTES * (i + 1)], (spans + [at, at + width - 1]).ravel()))
         keys, spans = [k for k, _ in out], [s for _, s in out]
         return pa.table({"key": pa.array(keys, pa.binary()), "edges": pa.array(spans, pa.list_(pa.int64()))})
 
@@ -307,7 +310,7 @@ def keyed(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(row.alias("row"), whole.alias("text"), F.unhex(F.md5(F.concat(F.to_json(row), whole).cast("binary"))).alias("key"))
+    return docs.select(row.alias("row"), whole.alias("text"), F.substring(F.unhex(F.md5(F.concat(F.to_json(row), whole).cast("binary"))), 1, KEY_BYTES).alias("key"))
 
 
 def _joined(edges: np.ndarray) -> np.ndarray:
