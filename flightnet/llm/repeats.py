@@ -196,13 +196,15 @@ def _sorted_shards(width: int, ranges: int):
         repeated[order[np.repeat(counts > 1, counts)]] = True
         chosen = order[firsts]
         keys = SpanHashes(data).spans(chosen, chosen + width)
-        # Only strings that are lone in this shard wait for an answer.
-        asks = np.where(repeated[chosen], -1, chosen).astype(np.int32)
         by = np.argsort(keys)
-        keys, asks = keys[by], asks[by]
-        cuts = np.searchsorted(keys, np.array([(r << 64) // ranges for r in range(ranges)], np.uint64))
-        cuts = np.append(cuts, len(keys))
-        rows = [(int(r), 0, _planes(keys[a:b]), _planes(asks[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        keys, asks = keys[by], chosen[by].astype(np.int32)
+        # Only strings that are lone in this shard wait for an answer; the others go without their places.
+        lone = ~repeated[asks]
+        bounds = np.array([(r << 64) // ranges for r in range(ranges)], np.uint64)
+        rows = []
+        for sent, places in ((keys[lone], asks[lone]), (keys[~lone], asks[:0])):
+            cuts = np.append(np.searchsorted(sent, bounds), len(sent))
+            rows += [(r, 0, _planes(sent[a:b]), _planes(places[a:b])) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         home = name % ranges
         rows.append((home, 1, b"", _runs(repeated).astype(np.int32).tobytes()))
         places = np.array([[p[1], o, s] for p, o, s in zip(pieces, offsets, sizes, strict=True)], np.int64)
@@ -240,9 +242,10 @@ def _merge(table: pa.Table) -> pa.Table:
     everything = np.sort(np.concatenate([*runs, np.zeros(0, np.uint64)]))
     found = []
     for run, asks in zip(runs, asked["values"].to_pylist(), strict=True):
-        times = np.searchsorted(everything, run, side="right") - np.searchsorted(everything, run, side="left")
         asks = _from_planes(asks, np.int32)
-        found.append(asks[(times > 1) & (asks >= 0)].tobytes())
+        run = run[: len(asks)]
+        times = np.searchsorted(everything, run, side="right") - np.searchsorted(everything, run, side="left")
+        found.append(asks[times > 1].tobytes())
     answers = asked.set_column(2, "kind", pa.array([3] * len(runs), pa.int32())).set_column(3, "keys", pa.array([b""] * len(runs), pa.binary())).set_column(4, "values", pa.array(found, pa.binary()))
     return pa.concat_tables([t.cast(table.schema) for t in (table.filter(pa.array(kinds != 0)), answers)])
 
@@ -285,6 +288,8 @@ def repeated_spans(rows: DataFrame, width: int = WIDTH) -> DataFrame:
         .groupBy("gram")
         .agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("at").alias("at"))
         .where("n = 1")
+        # Few anchors of a text meet before the shuffle, so plain rows take less room there than partial lists.
+        .repartition("key")
         .groupBy("key")
         .agg(F.collect_list("at").alias("lone"))
     )
