@@ -55,6 +55,37 @@ def country_with_most_airports(net: Network) -> DataFrame:
     return airports_per_country(net).orderBy(F.desc("airport_count"), F.asc("country")).limit(1)
 
 
+def country_profiles(net: Network) -> DataFrame:
+    """One row per country name: its airports, active airlines, departing legs and busiest city.
+
+    A leg counts towards a city at each of its ends. Ties go to the smallest city name.
+    """
+    names = net.countries.where(F.col("name").isNotNull()).select(F.col("name").alias("country")).distinct()
+    airports = net.airports.groupBy("country").agg(_count().alias("n_airports"))
+    airlines = net.airlines.where("active").groupBy("country").agg(_count().alias("n_active_airlines"))
+    departing = F.struct(
+        F.col("src_country").alias("country"), F.col("src_city").alias("city"),
+        F.lit(1).alias("departs"), F.when(F.col("codeshare") == "Y", 1).otherwise(0).alias("shared"),
+    )
+    arriving = F.struct(
+        F.col("dest_country").alias("country"), F.col("dest_city").alias("city"),
+        F.lit(0).alias("departs"), F.lit(0).alias("shared"),
+    )
+    cities = (
+        net.legs().select(F.inline(F.array(departing, arriving)))
+        .groupBy("country", "city")
+        .agg(_count().alias("ends"), F.sum("departs").alias("departs"), F.sum("shared").alias("shared"))
+    )
+    busiest = F.min(F.when(F.col("city").isNotNull(), F.struct((-F.col("ends")).alias("rank"), "city")))
+    legs = cities.groupBy("country").agg(
+        F.sum("departs").alias("n_departing_legs"), F.sum("shared").alias("n_codeshare_legs"),
+        busiest["city"].alias("busiest_city"),
+    )
+    counts = ("n_airports", "n_active_airlines", "n_departing_legs", "n_codeshare_legs")
+    joined = names.join(airports, "country", "left").join(airlines, "country", "left").join(legs, "country", "left")
+    return joined.select("country", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts], "busiest_city")
+
+
 def active_airlines_per_country(net: Network) -> DataFrame:
     """Accepted airlines per country, split into active and inactive."""
     return (
@@ -283,3 +314,18 @@ FROM (SELECT airline_id, src_airport_id AS airport_id, src_country AS country FR
       UNION ALL SELECT airline_id, dst_airport_id, dest_country FROM legs) e
 WHERE airline_id IS NOT NULL GROUP BY airline_id
 """
+
+COUNTRY_PROFILES_SQL = ACCEPTED_NETWORK_SQL + """,
+ends AS (SELECT src_country AS country, src_city AS city FROM legs
+         UNION ALL SELECT dest_country, dest_city FROM legs),
+busiest AS (
+  SELECT country, city, row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, city) AS place
+  FROM ends WHERE city IS NOT NULL GROUP BY country, city)
+SELECT n.name AS country,
+       (SELECT count(*) FROM airports a WHERE a.country = n.name) AS n_airports,
+       (SELECT count(*) FROM airlines a WHERE a.country = n.name AND a.active) AS n_active_airlines,
+       (SELECT count(*) FROM legs l WHERE l.src_country = n.name) AS n_departing_legs,
+       (SELECT count(*) FROM legs l WHERE l.src_country = n.name AND l.codeshare = 'Y') AS n_codeshare_legs,
+       b.city AS busiest_city
+FROM country_names n LEFT JOIN busiest b ON b.country = n.name AND b.place = 1
+"""

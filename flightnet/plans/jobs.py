@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightnet import schemas
-from flightnet.operators import approx, loading, lookups, quality, search, traffic
+from flightnet.operators import approx, deliveries, loading, lookups, quality, search, traffic
 from flightnet.operators import graph as graph_ops
 from flightnet.operators import requests as requests_ops
 from flightnet.operators.ingest import Load, validate
@@ -26,7 +26,7 @@ from flightnet.operators.network import Network
 from flightnet.session import scratch_path
 from flightnet.sources import store
 from flightnet.sources.csv import read_feed_csv, write_feed_csv
-from flightnet.sources.feeds import read_feeds, read_trip_requests
+from flightnet.sources.feeds import read_feed, read_feeds, read_trip_requests
 from flightnet.streaming import routes as streams
 
 
@@ -358,6 +358,14 @@ def late_route_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_route_lines(read_feeds(spark, folder))
 
 
+def numbered_route_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.numbered_route_lines(read_feed(spark, folder, "route_feed"))
+
+
+def route_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.route_changes(read_feed(spark, folder, "route_listing"))
+
+
 # ---------------------------------------------------------------- files: CSV, store, whole load
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
     return target if target is not None else scratch_path(spark, label)
@@ -384,6 +392,16 @@ def store_round_trip(spark: SparkSession, folder: str, target: str | None = None
     return store.store_summary(spark, path, "n_rows_read")
 
 
+def stored_country_profiles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the accepted network into ``target``, then profile each country from the saved tables.
+
+    ``traffic.country_profiles(store.load_network(spark, target))`` asks again without a new load.
+    """
+    path = _target(spark, target, "network-store")
+    store.save_network(network(spark, folder).materialized(), path)
+    return traffic.country_profiles(store.load_network(spark, path))
+
+
 def store_reset(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Save the network into ``target``, reset it twice, and report the empty tables."""
     path = _target(spark, target, "network-store")

@@ -45,6 +45,7 @@ ROUTE_FEED = _schema(
 TRIP_REQUEST = _schema(
     ("request_id", L), ("src_code", S), ("dst_code", S), ("max_hops", I), ("requested_at", T),
 )
+ROUTE_LISTING = _schema(("delivered_at", T), ("airline_id", L), ("src_airport_id", L), ("dst_airport_id", L))
 
 FEED_SCHEMAS = {
     "country_feed": COUNTRY_FEED,

@@ -32,7 +32,7 @@ def feed_path(folder: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw feed with its explicit schema."""
-    schema = schemas.FEED_SCHEMAS.get(name) or {"trip_request": schemas.TRIP_REQUEST}[name]
+    schema = schemas.FEED_SCHEMAS.get(name) or {"trip_request": schemas.TRIP_REQUEST, "route_listing": schemas.ROUTE_LISTING}[name]
     return spark.read.schema(schema).parquet(feed_path(folder, name))
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-FEEDS = ("country_feed", "airline_feed", "airport_feed", "route_feed", "trip_request")
+FEEDS = ("country_feed", "airline_feed", "airport_feed", "route_feed", "trip_request", "route_listing")
 
 
 def duckdb_rows(folder: str, sql: str, params: dict | None = None, numbered: bool = False) -> list[tuple]:
@@ -15,6 +16,8 @@ def duckdb_rows(folder: str, sql: str, params: dict | None = None, numbered: boo
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in FEEDS:
+        if not os.path.exists(f"{folder}/{name}.parquet"):
+            continue
         extra = ", file_row_number = true" if numbered and name == "route_feed" else ""
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet'{extra})")
     return [tuple(r) for r in con.execute(sql, params or {}).fetchall()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from flightnet.operators import graph, ingest, lookups, network, quality, requests, traffic
+from flightnet.operators import deliveries, graph, ingest, lookups, network, quality, requests, traffic
 from flightnet.plans import jobs
 from flightnet.streaming import routes
 from oracle import as_multiset, duckdb_rows, spark_rows
@@ -47,6 +47,9 @@ CASES = {
     "feed_null_profile": (jobs.feed_null_profile, quality.FEED_NULL_PROFILE_SQL),
     "normalize_quotes": (jobs.normalize_quotes, quality.NORMALIZE_QUOTES_SQL),
     "duplicate_route_lines": (jobs.duplicate_route_lines, quality.DUPLICATE_ROUTE_LINES_SQL),
+    "numbered_route_lines": (jobs.numbered_route_lines, deliveries.NUMBERED_ROUTE_LINES_SQL),
+    "route_changes": (jobs.route_changes, deliveries.ROUTE_CHANGES_SQL),
+    "stored_country_profiles": (jobs.stored_country_profiles, traffic.COUNTRY_PROFILES_SQL),
     "stream_load_report": (jobs.stream_load_report, routes.STREAM_LOAD_REPORT_SQL),
     "stream_city_traffic": (jobs.stream_city_traffic, traffic.CITY_TRAFFIC_SQL),
     "stream_arrivals_per_hour": (jobs.stream_arrivals_per_hour, routes.STREAM_ARRIVALS_PER_HOUR_SQL),
