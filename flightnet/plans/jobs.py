@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightnet import schemas
-from flightnet.operators import approx, deliveries, loading, lookups, quality, search, traffic
+from flightnet.operators import approx, deliveries, distances, loading, lookups, quality, search, traffic
 from flightnet.operators import graph as graph_ops
 from flightnet.operators import requests as requests_ops
 from flightnet.operators.ingest import Load, validate
@@ -272,6 +272,15 @@ def hop_distribution(spark: SparkSession, folder: str, src: str | None = None) -
     return search.hop_distribution(g, src)
 
 
+def distance_from_airport(spark: SparkSession, folder: str, src: str | None = None) -> DataFrame:
+    """Least flying distance from ``src``, or from the code that most legs leave, to every code it reaches."""
+    net = network(spark, folder).materialized()
+    if src is None:
+        row = graph_ops.airport_degree(graph_ops.trip_graph(net)).orderBy(F.desc("out_edges"), "id").first()
+        src = row["id"] if row else ""
+    return distances.distances_from(net, src)
+
+
 def batch_trip_hops(spark: SparkSession, folder: str) -> DataFrame:
     answers, _ = search.trip_answers(search_graph(spark, folder), stored_requests(spark, folder))
     return answers.select(
