@@ -188,7 +188,8 @@ def _sorted_shards(width: int, ranges: int):
         repeated = np.zeros(len(data), bool)
         for offset, size in zip(offsets, sizes, strict=True):
             inside[offset : offset + size - width + 1] = True
-        order = suffix_array(data, width)
+        # Kasai's rule needs the full order: ties left after ``width`` bytes would make unrelated strings equal.
+        order = suffix_array(data, len(data))
         groups = np.cumsum(common_prefixes(data, order, width) < width)
         order, groups = order[inside[order]], groups[inside[order]]
         firsts = np.flatnonzero(np.diff(groups, prepend=-1))

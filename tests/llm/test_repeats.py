@@ -55,6 +55,20 @@ def test_removes_exactly_the_repeated_bytes(spark, width):
         assert sum(s.end - s.start for s in got[i].removed) == len((t or "").encode()) - len(want[i])
 
 
+@pytest.mark.parametrize("width", [400, 150])
+def test_long_passages_in_varied_surroundings(spark, width):
+    # Texts made up for the test; few letters, so that unrelated strings often share some bytes.
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abc", k=n))
+    texts = []
+    for _ in range(60):
+        passage = letters(rng.randint(width, 3 * width))
+        texts += [letters(rng.randint(0, 90)) + passage + letters(rng.randint(0, 90)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.row.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs, width=width).collect()}
+    assert [got[i] for i in range(len(texts))] == brute([t.encode() for t in texts], width)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.without_repeats(docs).count() == 0
