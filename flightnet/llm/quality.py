@@ -182,9 +182,10 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Each language and source has its own estimates. Small groups of a language
     share one, and small remainders of all languages another; where even that one
-    is small, there is nothing to compare with and ``distance`` is null. A null
-    language or source is a value of its own. Rows that fail the fixed rules take no
-    part in the estimates.
+    is small, its texts are held against their whole language, large sources
+    included, or against all texts if the language is small too. A null language or
+    source is a value of its own. Rows that fail the fixed rules take no part in the
+    estimates; ``distance`` is null where no text of their language and source passes.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row")
     lang, source = (F.col(c) if c in docs.columns else F.lit(None) for c in ("lang", "source"))
@@ -200,10 +201,17 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
         "narrow", F.when(~small, F.col("narrow")).when(F.col("n_wide") >= MIN_GROUP, F.col("wide")).otherwise("rest").alias("pool"), "n"
     )
     pools = materialize(pools)
-    totals = pools.groupBy("pool").agg(F.sum("n").alias("total"))
-    pools = pools.join(totals, "pool").where(F.col("total") >= MIN_GROUP).select("narrow", "pool")
-    pooled = rows.join(pools, "narrow", "left")
-    estimates = robust_estimates(pooled.where("NOT base_failed AND pool IS NOT NULL").select("pool", *X))
+    # A last remainder that is small itself is held against all texts of its language, or against all there are.
+    left = pools.where("pool = 'rest'").agg(F.sum("n").alias("n_left")).where(F.col("n_left") < MIN_GROUP)
+    languages = sizes.groupBy("wide").agg(F.sum("n").alias("n_language"))
+    whole = F.when(F.col("n_language") >= MIN_GROUP, F.concat(F.lit("all "), "wide")).otherwise("all")
+    pools = pools.join(F.broadcast(left), F.col("pool") == "rest", "left").join(sizes.select("narrow", "wide"), "narrow").join(languages, "wide")
+    pools = materialize(pools.select("narrow", "wide", F.when(F.col("n_left").isNotNull(), whole).otherwise(F.col("pool")).alias("pool")))
+    used = pools.select("pool").distinct()
+    # A text can take part in the estimates of its own pool and in those of its language or of all texts.
+    parts = pools.select("narrow", F.explode(F.array_distinct(F.array("pool", F.concat(F.lit("all "), "wide"), F.lit("all")))).alias("pool")).join(used, "pool")
+    estimates = robust_estimates(rows.where("NOT base_failed").join(parts, "narrow").select("pool", *X))
+    pooled = rows.join(pools.select("narrow", "pool"), "narrow", "left")
     return _with_distance(pooled, estimates).select(
         "row", "statistics", "base_failed", F.sqrt("distance").alias("distance"),
         (~F.col("base_failed") & (F.col("distance").isNull() | (F.col("distance") <= MAX_DISTANCE**2))).alias("kept"),

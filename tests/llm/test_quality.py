@@ -39,6 +39,22 @@ def test_rejects_outliers_and_keeps_ordinary_texts(spark):
     assert not any(kept[1000 + i] for i in range(60)) and not kept[2000]
 
 
+def test_judges_small_remainders(spark):
+    # Texts made up for the test: ordinary ones, and junk that passes the fixed rules.
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8)))
+    good = lambda n, *group: [(True, " ".join(word() for _ in range(rng.randint(30, 300))).capitalize() + ".", *group) for _ in range(n)]
+    junk = lambda n, *group: [(False, " ".join(word() + "$$$" for _ in range(80)), *group) for _ in range(n)]
+    tables = [
+        good(500, "en", "old") + junk(150, "en", "new") + good(20, "en", "other"),
+        good(500, "en", "old") + junk(100, "de", "new") + good(20, "fr", None),
+        good(80, "en", "old") + junk(15, "en", "new"),
+    ]
+    for rows in tables:
+        docs = spark.createDataFrame(rows, "good boolean, text string, lang string, source string")
+        assert quality.judged(docs).where("kept != row.good").count() == 0
+
+
 def test_small_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "word " * 3), (2, " ".join(map(str, range(30))))], "doc_id long, text string")
     assert {r.doc_id: r.kept for r in quality.judged(docs).select("row.doc_id", "kept").collect()} == {1: False, 2: True}
