@@ -104,6 +104,11 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def alike_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents whose fingerprints are alike."""
+    return spots.alike_texts(read(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back; equal payloads are stored once."""
     archives = scratch_path(spark, "archives")

@@ -14,6 +14,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightnet.session import materialize
+
+THRESHOLD = 0.8
+# Signatures are counted in so many groups, few enough to hand the counts to every task.
+COUNTERS = 1 << 18
 # Frequent words of English, German, French and Spanish.
 COMMON_WORDS = (
     "the of and to a in is that it for was on with as by be this are at from "
@@ -60,13 +65,59 @@ def likeness(a: Column, b: Column) -> Column:
 
 def length_class(signatures: Column, threshold: float) -> Column:
     """Sets with a likeness of ``threshold`` or more are in the same length class or in neighbouring ones."""
-    return F.floor(F.log(F.size(signatures)) / -math.log(threshold)).cast("int")
+    # The small addition keeps rounding from moving a size on the edge of a class to the one below.
+    return F.floor(F.log(F.size(signatures)) / -math.log(threshold) + 1e-9).cast("int")
 
 
 def alike(a: Column, b: Column, threshold: float) -> Column:
     """Whether two sets reach ``threshold``; intersects them only if their sizes allow it."""
-    fits = F.least(F.size(a), F.size(b)) >= threshold * F.greatest(F.size(a), F.size(b))
-    return F.when(fits, likeness(a, b) >= threshold).otherwise(False)
+    return F.when(_sizes_fit(F.size(a), F.size(b), threshold), likeness(a, b) >= threshold).otherwise(False)
+
+
+def _sizes_fit(a: Column, b: Column, threshold: float) -> Column:
+    return F.least(a, b) / F.greatest(a, b) >= threshold
+
+
+def alike_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``(first_id, second_id, likeness)`` for texts whose fingerprints have a likeness of ``threshold`` or more.
+
+    Of texts with equal fingerprints, the one with the smallest id is paired with each
+    of the others and alone stands for them in all further pairs, so many copies don't
+    make a pair of every two. ``threshold`` lies between 0 and 1. Rows without an id
+    take no part.
+
+    In the order of rarity, two sets that are alike share one of their first
+    signatures; how many of these must be looked at follows from the set's size. Sets
+    meet there if their length classes are equal or neighbours.
+    """
+    signed = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), signatures(F.col(text)).alias("own"))
+    named = materialize(signed.select("id", F.unhex(F.md5(fingerprint(F.col("own")).cast("binary"))).alias("node"), "own"))
+    sets = named.groupBy("node").agg(F.min("id").alias("first_id"), F.first("own").alias("own"))
+    sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()))
+    copies = named.select("id", "node").distinct().join(sets.select("node", "first_id"), "node").where("id != first_id")
+    sets = sets.drop("node")
+
+    # Any order that is the same for all sets finds every pair; counts shared by a few signatures are near enough to put rare ones first.
+    counter = lambda s: F.pmod(s, F.lit(COUNTERS)).cast("int")
+    counted = sets.select(F.explode("own").alias("signature")).groupBy(counter(F.col("signature")).alias("id")).agg(F.count(F.lit(1)).alias("times"))
+    all_counts = docs.sparkSession.range(COUNTERS).select(F.col("id").cast("int")).join(counted, "id", "left").select("id", F.coalesce("times", F.lit(0)).alias("times"))
+    times = all_counts.agg(F.sort_array(F.collect_list(F.struct("id", "times")))["times"].alias("times"))
+    by_rarity = F.sort_array(F.transform("own", lambda s: F.struct(F.get("times", counter(s)).alias("times"), s.alias("signature"))))
+    n = F.size("own")
+    firsts = F.slice(by_rarity, F.lit(1), n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
+    rare = sets.crossJoin(F.broadcast(times)).select("number", n.alias("n"), length_class(F.col("own"), threshold).alias("length"), F.explode(firsts["signature"]).alias("signature"))
+    # Each set waits in its own class for those of the same class and of the next one.
+    visits = rare.select(
+        F.col("number").alias("other"), F.col("n").alias("n_other"), "signature", F.explode(F.array(F.lit(0), F.lit(1))).alias("above"), F.col("length").alias("own_length")
+    ).withColumn("length", F.col("own_length") - F.col("above"))
+    once = (F.col("above") == 1) | (F.col("number") < F.col("other"))
+    met = rare.join(visits, ["signature", "length"]).where(once & _sizes_fit(F.col("n"), F.col("n_other"), threshold)).select("number", "other").distinct()
+
+    others = sets.select(F.col("number").alias("other"), F.col("first_id").alias("second_id"), F.col("own").alias("theirs"))
+    pairs = met.join(sets, "number").join(others, "other").where(alike(F.col("own"), F.col("theirs"), threshold))
+    return pairs.select(
+        F.least("first_id", "second_id").alias("first_id"), F.greatest("first_id", "second_id").alias("second_id"), likeness(F.col("own"), F.col("theirs")).alias("likeness")
+    ).unionByName(copies.select("first_id", F.col("id").alias("second_id"), F.lit(1.0).alias("likeness")))
 
 
 def with_next(docs: DataFrame, ranges: int) -> DataFrame:

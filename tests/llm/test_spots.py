@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightnet.llm import spots
@@ -30,6 +32,27 @@ def test_likeness(spark):
         assert r.near == (r.s >= 0.5) and (not r.near or abs(r.cx - r.cy) <= 1)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.5, 0.1])
+def test_finds_all_alike_texts(spark, threshold):
+    # Texts made up for the test: edited and exact copies, of many lengths.
+    rng = random.Random(4)
+    part = lambda: f"{rng.choice(['the', 'of the', 'in', 'and'])} {''.join(rng.choices('xyzvw', k=3))} {''.join(rng.choices('xyzvw', k=2))}"
+    texts = [None, "", "no anchors here", "no anchors here"]
+    for _ in range(12):
+        parts = [part() for _ in range(rng.choice([1, 2, 5, 10, 60]))]
+        texts += [" ".join(p for p in parts if rng.random() < kept) for kept in (1, 1, 0.95, 0.9, 0.7, 0.5)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[5])], "doc_id long, text string")
+    groups: dict[frozenset, list] = {}
+    for i, t in enumerate(texts):
+        groups.setdefault(frozenset(plain(t)), []).append(i)
+    want = {(g[0], i): 1.0 for g in groups.values() for i in g[1:]}
+    for a, (i, *_) in groups.items():
+        want |= {(i, j): len(a & b) / len(a | b) for b, (j, *_) in groups.items() if i < j and len(a & b) / len(a | b) >= threshold}
+    rows = spots.alike_texts(docs, threshold=threshold).collect()
+    assert {(r.first_id, r.second_id): r.likeness for r in rows} == pytest.approx(want) and len(rows) == len(want)
+    assert spots.alike_texts(docs.limit(0)).count() == 0
+
+
 def test_next_document(spark):
     for ids in ([5], [3, 9], [40, -7, 12, 10**12, 8, 0, 3, 11, 99, 100], []):
         docs = spark.createDataFrame([(i, str(i), 1) for i in ids], "doc_id long, text string, range int")
