@@ -11,6 +11,7 @@ the family's notices. Everything is column expressions and Spark's own learner.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -25,6 +26,14 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "SPDX-License-Identifier: Apache-2.0",
     ),
+    "artistic": (
+        "Released under the Artistic License 2.0.",
+        "SPDX-License-Identifier: Artistic-2.0",
+    ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL-1.0",
+    ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Released under the BSD 3-Clause License.",
@@ -35,11 +44,25 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
     ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "eupl": (
+        "Licensed under the European Union Public Licence, EUPL 1.2.",
+        "SPDX-License-Identifier: EUPL-1.2",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, Version 3.",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ),
     "mit": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -49,7 +72,38 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+        "SPDX-License-Identifier: Unlicense",
+    ),
+    "zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+        "Released under the zlib License.",
+        "SPDX-License-Identifier: Zlib",
+    ),
 }
+# A notice of a family holds one of these; without them it may be one of a family not known here.
+MARKS = {
+    "apache": r"\bapache\b",
+    "artistic": r"\bartistic\b",
+    "boost": r"\bboost\b|\bbsl\b",
+    "bsd": r"\bbsd\b|redistribution and use|source and binary",
+    "creative commons": r"creative commons|\bcc\b|\bcc0\b",
+    "epl": r"\beclipse\b|\bepl\b",
+    "eupl": r"\beuropean union\b|\beupl\b",
+    "gpl": r"general public|\b[al]?gpl",
+    "isc": r"\bisc\b|permission to use",
+    "mit": r"\bmit\b|hereby granted, free|any person obtaining",
+    "mpl": r"\bmozilla\b|\bmpl\b",
+    "unlicense": r"\bunlicen[cs]e\b|\bunencumbered\b",
+    "zlib": r"\bzlib\b|granted to anyone|alter it",
+}
+# What grants a licence, whichever it is.
+GRANT = (
+    r"(?i)\blicen[cs]ed (to you )?under\b|\b(released|distributed|available|published|provided|covered) (under|by) .{0,80}\blicen[cs]e\b"
+    r"|SPDX-License-Identifier|\bpermission (is|to) .{0,120}\bgranted\b|\bpermission is (hereby )?granted\b|\bredistribut\w+ .{0,80}\bpermitted\b|\bredistribute it\b"
+)
 # Sentences that speak of licences or permission without granting any.
 OTHER = (
     "The driver had to show a valid licence before the race.",
@@ -90,7 +144,11 @@ def examples(docs: DataFrame) -> DataFrame:
     thinned = F.filter(F.split("text", " "), lambda w, i: (F.col("form") == 0) | (F.pmod(F.xxhash64(w, i, F.col("form")), F.lit(8)) != 0))
     made = forms.select("label", F.array_join(thinned, " ").alias("text"), (F.col("form") % 4 == 3).alias("held"))
     # Any paragraph without these stems is taken as ordinary; a bounded number is enough to learn the language of the corpus.
-    ordinary = paragraphs(docs).where(~F.col("text").rlike(r"(?i)licen[cs]|copyright|permi(t|ss)|redistribut")).limit(ORDINARY)
+    ordinary = paragraphs(docs).where(~F.col("text").rlike(r"(?i)licen[cs]|copyright|permi(t|ss)|redistribut"))
+    # They come from the whole corpus, by a hash; the share keeps twice as many as needed, so that few rows are sorted.
+    place = F.xxhash64("doc_id", "paragraph", "text")
+    share = min(1.0, 2 * ORDINARY / max(1, ordinary.count()))
+    ordinary = ordinary.where(F.shiftrightunsigned(place, 11) <= int(share * (1 << 53))).orderBy(place).limit(ORDINARY)
     return made.unionByName(ordinary.select(F.lit(0).alias("label"), "text", (F.pmod(F.xxhash64("text"), F.lit(4)) == 3).alias("held")))
 
 
@@ -121,19 +179,24 @@ def licence_notices(docs: DataFrame, model: LogisticRegressionModel, temperature
     """Paragraphs that read like a licence notice.
 
     Gives ``doc_id``, ``paragraph``, ``text``, ``family``, its ``probability``, the
-    share of a notice's terms found (``shared``) and ``confirmed``. Null and empty
+    share of a notice's terms found (``shared``) and ``confirmed``. A notice that fits
+    no known family has the family ``unknown`` and is never confirmed. Null and empty
     texts have no paragraphs.
     """
-    scored = model.transform(_vectors(paragraphs(docs))).select("doc_id", "paragraph", "text", "terms", "prediction", vector_to_array("raw").alias("raw"))
-    likely = scored.where("prediction != 0").withColumn("p", F.array_max(_probabilities(F.col("raw"), temperature))).where(F.col("p") >= LEAST_PROBABILITY)
+    scored = model.transform(_vectors(paragraphs(docs))).select("doc_id", "paragraph", "text", "terms", F.col("prediction").cast("int").alias("best"), vector_to_array("raw").alias("raw"))
+    grants = F.col("text").rlike(GRANT)
+    read = scored.where((F.col("best") != 0) | grants).withColumn("p", _probabilities(F.col("raw"), temperature))
+    likely = (F.col("best") != 0) & (F.get("p", F.col("best")) >= LEAST_PROBABILITY)
+    marked = reduce(lambda a, b: a | b, [(F.col("best") == FAMILIES.index(f)) & F.col("text").rlike(f"(?i){m}") for f, m in MARKS.items()])
+    found = read.where(likely | grants).withColumn("best", F.when(likely & marked, F.col("best")).otherwise(0))
     notices = [(f, n) for f, texts in NOTICES.items() for n in texts]
     templates = docs.sparkSession.createDataFrame(notices, "family string, notice string").select("family", terms(F.col("notice")).alias("notice"))
     # The notices are the few written above.
     templates = F.broadcast(templates.groupBy("family").agg(F.collect_list("notice").alias("notices")))
-    family = F.element_at(F.array(*[F.lit(f) for f in FAMILIES]), F.col("prediction").cast("int") + 1)
-    shared = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("terms"))) / F.size(n)))
+    family = F.element_at(F.array(*[F.lit(f) for f in FAMILIES]), F.col("best") + 1)
+    shared = F.coalesce(F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("terms"))) / F.size(n))), F.lit(0.0))
     return (
-        likely.withColumn("family", family)
-        .join(templates, "family")
-        .select("doc_id", "paragraph", "text", "family", F.col("p").alias("probability"), shared.alias("shared"), (shared >= LEAST_SHARED).alias("confirmed"))
+        found.withColumn("family", family)
+        .join(templates, "family", "left")
+        .select("doc_id", "paragraph", "text", "family", F.get("p", F.col("best")).alias("probability"), shared.alias("shared"), (shared >= LEAST_SHARED).alias("confirmed"))
     )

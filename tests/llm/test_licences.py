@@ -24,6 +24,32 @@ def test_finds_notices_and_leaves_prose(spark, sf01):
     assert found.count() == licences.paragraphs(corpus).where("text rlike '(?i)licen[cs]ed under|released under the'").count()
 
 
+def test_other_families_and_unknown_ones(spark, sf01):
+    # Notices as projects write them, and made-up licence names for the test.
+    texts = {
+        "Released under the ISC License.": "isc",
+        "Made available under the terms of the Eclipse Public License 2.0": "epl",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "It is released under the zlib License.": "zlib",
+        "Released under the Sleepyhead License.": "unknown",
+        "Licensed under the Wobbly Teapot License, Version 7.0.": "unknown",
+        "SPDX-License-Identifier: Teapot-1.0": "unknown",
+        "The committee released a new version.": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = licences.train(spark.read.parquet(f"{sf01}/documents.parquet"))
+    found = licences.licence_notices(docs, *model).collect()
+    assert {r.text: r.family for r in found} == {t: f for t, f in texts.items() if f}
+    assert all(r.confirmed == (r.family != "unknown") for r in found)
+
+
+def test_learns_ordinary_lines_of_the_whole_corpus(spark):
+    # Lines made up for the test: two sources, one after the other.
+    docs = spark.range(8000).selectExpr("id AS doc_id", "concat(if(id < 4000, 'early', 'late'), ' line ', id) AS text")
+    learnt = licences.examples(docs).where("text LIKE '% line %'")
+    assert learnt.count() == licences.ORDINARY and learnt.where("text LIKE 'late%'").count() > 1000
+
+
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert licences.licence_notices(docs, *licences.train(docs)).count() == 0
