@@ -28,10 +28,15 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near copies, the document with the smallest id; rows without an id stay."""
-    first = similar.similar_texts(docs).where("doc_id = class_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.where("doc_id IS NOT NULL").join(first, F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    """Of each class of near copies, the document with the smallest id; one without an id only if none has one.
+
+    Rows are told apart by all their columns, so different documents may share an id.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.unhex(F.md5(F.to_json(row).cast("binary"))).alias("row"))
+    keyed = docs.withColumn("_key", key)
+    first = similar.similar_texts(keyed, id="_key").where("_key = class_id").select("_key").distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -41,3 +41,12 @@ def test_stages_take_odd_rows(spark, data_root):
             assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 5, 6]
         if name == "quality rules":
             assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 2, 6]
+
+
+def test_near_copies_with_shared_and_missing_ids(spark):
+    rng = random.Random(7)
+    # Texts made up for the test.
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(4))
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (None, c), (None, c), (None, c + " more"), (None, a), (2, d), (3, d)], "doc_id long, text string")
+    kept = [(r.doc_id, r.text.removesuffix(" more")) for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (2, d)], key=str)
