@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightnet.llm import licences, packing, quality, repeats, segmentation, similar, spots, token_counts, toxicity, warc
+from flightnet.llm import alignment, byte_tokens, licences, packing, quality, repeats, segmentation, similar, spots, token_counts, toxicity, warc, whitening
 from flightnet.session import scratch_path
 
 
@@ -142,3 +142,28 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many pieces every document takes."""
     model = vocabulary("piece_bpe_32k.model")
     return read(spark, folder, "documents").select("doc_id", token_counts.token_count(F.col("text"), model).alias("n_tokens"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece vocabulary cut every document, and how common its pairs of tokens are."""
+    aligned = alignment.align(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.with_link_counts(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 strongest components of all different ones, scaled to unit variance."""
+    return whitening.whitened(read(spark, folder, "embeddings"))
+
+
+def byte_level_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level ids and of the bytes they decode to."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    coded = read(spark, folder, "documents").select("doc_id", byte_tokens.encoded(F.col("text"), ranks).alias("ids"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(byte_tokens.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
