@@ -29,7 +29,7 @@ from flightnet.llm.packing import encoding
 from flightnet.llm.pieces import joined, piece_table
 from flightnet.session import scratch_path
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 # What may follow an id when groups are written out.
 INSIDE, OTHER_SIDE, NEXT_GROUP, LAST = range(4)
 # The fast byte-level library gives up on blank runs of about a million characters; longer texts take the other encoder.
@@ -43,6 +43,12 @@ def _pieces(model: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=model)
 
 
+@lru_cache(maxsize=2)
+def _byte_contents(ranks: str) -> pa.Array:
+    held = encoding(ranks)
+    return pa.array([held.decode_single_token_bytes(i) for i in range(held.n_vocab)], pa.binary())
+
+
 @lru_cache(maxsize=2)
 def _spelled(ids: int) -> pa.Array:
     """Every id in decimal with each separator."""
@@ -132,7 +138,7 @@ def align_block(texts: pa.Array, ranks: str, model: str) -> dict[str, pa.Array]:
     whole = [f" {t}" if t else "" for t in texts.to_pylist()]
     ids_a = [_byte_level(t, ranks) if t else np.zeros(0, np.int64) for t in whole]
     ids_b = [np.array(i, np.int64) for i in _pieces(model).encode([t[1:] for t in whole], num_threads=1)]
-    contents_a, contents_b = byte_vocabulary(ranks).contents, piece_table(model).contents
+    contents_a, contents_b = _byte_contents(ranks), piece_table(model).contents
     a, b = Side(ids_a, contents_a), Side(ids_b, contents_b)
     plain = pa.array([t.encode() for t in whole], pa.binary())
     same = pc.and_(pc.equal(a.texts, plain), pc.equal(b.texts, plain)).to_numpy(zero_copy_only=False)

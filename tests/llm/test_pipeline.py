@@ -50,3 +50,15 @@ def test_near_copies_with_shared_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, a), (1, b), (1, b), (None, c), (None, c), (None, c + " more"), (None, a), (2, d), (3, d)], "doc_id long, text string")
     kept = [(r.doc_id, r.text.removesuffix(" more")) for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (2, d)], key=str)
+
+
+def test_passages_of_just_over_fifty_words_go(spark):
+    rng = random.Random(8)
+    # Texts made up for the test: each of two passages stands in two documents, amid prose of their own.
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(n))
+    passages = [prose(51), prose(60)]
+    docs = [(i, prose(80), passages[i % 2] if i < 4 else "", prose(80)) for i in range(8)]
+    table = spark.createDataFrame([(i, f"{a} {shared} {b}") for i, a, shared, b in docs], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, table, "").collect()}
+    for i, a, shared, b in docs:
+        assert kept[i] == (a + b if shared else f"{a}  {b}")
