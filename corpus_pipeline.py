@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from flightnet.llm import packing, quality, queries, repeats, similar
 from flightnet.session import scratch_path
 
+# Passages that repeat from this many bytes on are removed: just under 50 words of prose.
+PASSAGE_BYTES = 250
+
 
 def with_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the fixed rules and are no outliers."""
@@ -41,7 +44,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without passages that occur elsewhere; documents with nothing left go."""
-    cut = repeats.without_repeats(docs)
+    cut = repeats.without_repeats(docs, width=PASSAGE_BYTES)
     # Where a removed passage splits a character, its stray bytes go too.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     rest = cut.where(F.octet_length("kept") > 0).select("row.*", text.alias("text"))
