@@ -44,3 +44,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it to a fresh scratch folder and reading it again.
+
+    Unlike a checkpoint, this gives Spark the true size again. Where a table is joined with
+    itself round after round, checkpoints carry estimates along that are squared each time,
+    until planning takes longer than the work.
+    """
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
