@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightnet import schemas
-from flightnet.operators import approx, deliveries, distances, loading, lookups, quality, search, traffic
+from flightnet.operators import alternates, approx, deliveries, distances, loading, lookups, quality, round_trips, search, traffic
 from flightnet.operators import graph as graph_ops
 from flightnet.operators import requests as requests_ops
+from flightnet.operators.cut_vertices import cut_vertices
 from flightnet.operators.ingest import Load, validate
 from flightnet.operators.network import Network
-from flightnet.session import scratch_path
+from flightnet.operators.pagerank import page_ranks
+from flightnet.session import scratch_path, stored
 from flightnet.sources import store
 from flightnet.sources.csv import read_feed_csv, write_feed_csv
 from flightnet.sources.feeds import read_feed, read_feeds, read_trip_requests
@@ -194,6 +196,34 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph_ops.connected_components(trip_graph(spark, folder))
 
 
+def critical_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport codes whose closure splits the network, and how many codes each cuts off."""
+    return cut_vertices(trip_graph(spark, folder).edges.select(F.col("src").alias("u"), F.col("dst").alias("v")))
+
+
+def round_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of airport codes that reach each other there and back."""
+    g = trip_graph(spark, folder)
+    return round_trips.round_trip_groups(g.vertices, g.edges)
+
+
+def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """How important each airport code is, links from important ones weighing more."""
+    g = trip_graph(spark, folder)
+    return page_ranks(stored(g.vertices), stored(g.adjacency()))
+
+
+def alternate_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other airport of each accepted one."""
+    return alternates.alternate_airports(network(spark, folder).airports)
+
+
+def transfer_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the stored trip requests change planes at each airport code."""
+    g = search_graph(spark, folder)
+    return search.transfer_demand(g, *search.trip_answers(g, stored_requests(spark, folder)))
+
+
 def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     g = trip_graph(spark, folder)
     return graph_ops.component_sizes(g, graph_ops.connected_components(g))
@@ -392,6 +422,11 @@ def load_network(spark: SparkSession, folder: str, target: str | None = None) ->
     return loading.load_feeds(spark, read_feeds(spark, folder), _target(spark, target, "network-load"))
 
 
+def repair_and_reload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load of the feeds into ``target`` with misspelt countries mended; returns rows by status before and after."""
+    return loading.repair_and_reload(spark, read_feeds(spark, folder), _target(spark, target, "repaired-load"))
+
+
 def store_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Save the accepted network twice into ``target`` and report what reads back."""
     path = _target(spark, target, "network-store")
