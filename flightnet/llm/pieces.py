@@ -59,6 +59,8 @@ class PieceTable:
         for b, i in enumerate(self.of_byte):
             contents[i] = bytes([b])
         self.contents = pa.array(contents, pa.binary())
+        # The ids of words met so far, as 32-bit numbers.
+        self.segmented: dict[str, bytes] = {}
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Row of the piece with each hash, or -1."""

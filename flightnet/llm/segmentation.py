@@ -1,6 +1,6 @@
 """Encoding texts to the best-scoring pieces of a SentencePiece vocabulary, and back.
 
-Each different word of a block is segmented once. Words of equal length advance
+Each different word is segmented once and remembered for later texts. Words of equal length advance
 together: every character step looks up the hashes of all substrings that end there
 among the sorted piece keys, takes the best total score and stores where it came
 from. With a unigram model this is its library's own encoding. A model trained by
@@ -22,6 +22,9 @@ from flightnet.llm.batches import blocks
 from flightnet.llm.hashing import SpanHashes
 from flightnet.llm.pieces import PieceTable, code_points, joined, piece_table, pretokens
 
+# Words remembered from block to block before the memory is started afresh; longer words aren't.
+REMEMBERED, LONG_WORD = 1 << 19, 64
+
 
 def best_pieces(words: list[str], table: PieceTable) -> list[np.ndarray]:
     """Ids of the best segmentation of each word; unknown characters become byte pieces."""
@@ -42,22 +45,41 @@ def best_pieces(words: list[str], table: PieceTable) -> list[np.ndarray]:
             score += best[starts]
             pick = score.argmax(0)
             best[end], came[end], took[end] = score.max(0), starts[pick], found[pick, np.arange(len(rows))]
-        for k, row in enumerate(rows):
-            ids, at = [], length
-            while at:
-                piece, before = took[at, k], came[at, k]
-                if piece >= 0:
-                    ids.append(table.ids[piece])
-                else:
-                    ids += table.of_byte[list(chr(points[base[k] + before]).encode())][::-1].tolist()
-                at = before
-            out[row] = np.array(ids[::-1], np.int32)
+        for row, ids in zip(rows, _walked_back(came, took, points, table), strict=True):
+            out[row] = ids
+    return out
+
+
+def _walked_back(came: np.ndarray, took: np.ndarray, points: np.ndarray, table: PieceTable) -> list[np.ndarray]:
+    """The ids along the best way to the end of each word; all words of ``points`` go back together."""
+    length, n = len(came) - 1, came.shape[1]
+    words, at, steps = np.arange(n), np.full(n, length), []
+    while len(words):
+        piece, before = took[at, words], came[at, words]
+        ids = np.full(n, -1, np.int64)
+        # An unknown character is marked by its number until its bytes take its place.
+        ids[words] = np.where(piece >= 0, table.ids[piece], -2 - points[words * length + before].astype(np.int64))
+        steps.append(ids)
+        words, at = words[before > 0], before[before > 0]
+    ways = np.array(steps[::-1]).T
+    held = ways != -1
+    out = np.split(ways[held].astype(np.int32), np.cumsum(held.sum(1))[:-1])
+    for k in np.flatnonzero((ways < -1).any(1)):
+        out[k] = np.concatenate([table.of_byte[list(chr(-2 - i).encode())] if i < 0 else [i] for i in out[k].tolist()]).astype(np.int32)
     return out
 
 
 def encode(texts: pa.Array, table: PieceTable) -> pa.ListArray:
     words, used, ends = pretokens(texts)
-    pieces = pa.array(best_pieces(words, table), pa.list_(pa.int32())).take(pa.array(used))
+    known = table.segmented
+    if len(known) > REMEMBERED:
+        known.clear()
+    new = [w for w in words if w not in known]
+    found = dict(zip(new, map(np.ndarray.tobytes, best_pieces(new, table)), strict=True))
+    ids = [known[w] if w in known else found[w] for w in words]
+    known.update((w, i) for w, i in found.items() if len(w) <= LONG_WORD)
+    offsets = np.cumsum([0, *map(len, ids)]) // 4
+    pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))).take(pa.array(used))
     sizes = np.append(0, np.cumsum(pieces.value_lengths().to_numpy(zero_copy_only=False)))
     return pa.ListArray.from_arrays(pa.array(sizes[ends], pa.int32()), pieces.flatten())
 
