@@ -90,6 +90,29 @@ def route_changes(listing: DataFrame) -> DataFrame:
     )
 
 
+def airport_outages(listing: DataFrame) -> DataFrame:
+    """Deliveries in a row that list no route from or to an airport, after one that does.
+
+    Gives ``(airport_id, lost_at, regained_at, n_deliveries)``; ``regained_at`` is null
+    where service never came back. Only the list of delivery times is ordered in a single
+    task.
+    """
+    in_time = Window.orderBy("delivered_at")
+    deliveries = materialize(
+        listing.where("delivered_at IS NOT NULL").select("delivered_at").distinct()
+        .select("delivered_at", F.row_number().over(in_time).alias("_n"), F.lead("delivered_at").over(in_time).alias("lost_at"))
+    )
+    last = deliveries.count()
+    served = listing.select("delivered_at", F.explode(F.array("src_airport_id", "dst_airport_id")).alias("airport_id")).where("airport_id IS NOT NULL").distinct()
+    of_airport = Window.partitionBy("airport_id").orderBy("_n")
+    next_n = F.coalesce(F.lead("_n").over(of_airport), F.lit(last + 1))
+    return (
+        served.join(deliveries, "delivered_at")
+        .select("airport_id", "lost_at", F.lead("delivered_at").over(of_airport).alias("regained_at"), (next_n - F.col("_n") - 1).cast("long").alias("n_deliveries"))
+        .where("n_deliveries > 0")
+    )
+
+
 NUMBERED_ROUTE_LINES_SQL = """
 SELECT epoch_us(received_at) // 60000000 * 1000000000 + row_number() OVER (
          PARTITION BY epoch_us(received_at) // 60000000
@@ -115,3 +138,18 @@ SELECT *, 'appeared' AS change FROM (SELECT * FROM now EXCEPT SELECT * FROM earl
 UNION ALL
 SELECT *, 'disappeared' FROM (SELECT * FROM earlier EXCEPT SELECT * FROM now)
 """
+
+AIRPORT_OUTAGES_SQL = """
+WITH deliveries AS (SELECT DISTINCT delivered_at FROM route_listing WHERE delivered_at IS NOT NULL),
+served AS (
+  SELECT src_airport_id AS airport_id, delivered_at FROM route_listing
+  UNION SELECT dst_airport_id, delivered_at FROM route_listing),
+missed AS (
+  SELECT a.airport_id, d.delivered_at,
+         (SELECT min(s.delivered_at) FROM served s WHERE s.airport_id = a.airport_id AND s.delivered_at > d.delivered_at) AS regained_at
+  FROM (SELECT airport_id, min(delivered_at) AS first_at FROM served WHERE airport_id IS NOT NULL GROUP BY airport_id) a
+  JOIN deliveries d ON d.delivered_at > a.first_at
+  ANTI JOIN served s ON s.airport_id = a.airport_id AND s.delivered_at = d.delivered_at)
+SELECT airport_id, min(delivered_at) AS lost_at, regained_at, count(*) AS n_deliveries
+FROM missed GROUP BY airport_id, regained_at
+"""

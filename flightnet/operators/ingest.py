@@ -134,14 +134,14 @@ def _end(airports: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def check_routes(route_feed: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
+def check_routes(route_feed: DataFrame, airports: DataFrame, airlines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw route lines with ``status``, ``raw`` and both resolved airport ends.
 
     ``route_feed`` carries the ten feed columns plus ``line_id`` (without
     it, as in a stream, route_id is left null);
     ``airports`` and ``airlines`` are the accepted tables.
     The ends are joined in the same pass that validates them, so legs
-    need no second lookup.
+    need no second lookup. Columns to ``keep`` are passed on as they are.
     """
     raw_cols = schemas.ROUTE_FEED.fieldNames()
     line_id = F.col("line_id") if "line_id" in route_feed.columns else F.lit(None).cast("long")
@@ -154,6 +154,7 @@ def check_routes(route_feed: DataFrame, airports: DataFrame, airlines: DataFrame
         "received_at",
         any_null(["codeshare", "stops", "equipment"]).alias("_malformed"),
         raw_fields(raw_cols).alias("raw"),
+        *keep,
     )
     src = _end(airports, "src")
     dst = _end(airports, "dst")
@@ -177,7 +178,7 @@ def check_routes(route_feed: DataFrame, airports: DataFrame, airlines: DataFrame
     return joined.select(
         "route_id", "airline_id", "src_airport_id", "dst_airport_id",
         "codeshare", "stops", "equipment", "received_at",
-        status.alias("status"), "raw", *ends,
+        status.alias("status"), "raw", *ends, *keep,
     )
 
 

@@ -405,6 +405,11 @@ def route_changes(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.route_changes(read_feed(spark, folder, "route_listing"))
 
 
+def airport_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which an airport that had service was in no route listing."""
+    return deliveries.airport_outages(read_feed(spark, folder, "route_listing"))
+
+
 # ---------------------------------------------------------------- files: CSV, store, whole load
 def _target(spark: SparkSession, target: str | None, label: str) -> str:
     return target if target is not None else scratch_path(spark, label)
@@ -427,6 +432,11 @@ def repair_and_reload(spark: SparkSession, folder: str, target: str | None = Non
     return loading.repair_and_reload(spark, read_feeds(spark, folder), _target(spark, target, "repaired-load"))
 
 
+def recover_route_ends(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load of the feeds into ``target`` with airports found by their codes; returns the changed route lines."""
+    return loading.recover_route_ends(spark, read_feeds(spark, folder), _target(spark, target, "recovered-load"))
+
+
 def store_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Save the accepted network twice into ``target`` and report what reads back."""
     path = _target(spark, target, "network-store")
@@ -449,7 +459,7 @@ def stored_country_profiles(spark: SparkSession, folder: str, target: str | None
 def store_reset(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Save the network into ``target``, reset it twice, and report the empty tables."""
     path = _target(spark, target, "network-store")
-    store.save_network(network(spark, folder), path)
+    store.save_network(network(spark, folder).materialized(), path)
     store.reset_store(spark, path)
     store.reset_store(spark, path)
     return store.store_summary(spark, path, "n_rows")

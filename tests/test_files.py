@@ -16,7 +16,7 @@ from flightnet.operators.network import Network
 from flightnet.plans import jobs
 from flightnet.sources import store
 from flightnet.sources.csv import read_feed_csv, render_lines, write_feed_csv
-from flightnet.sources.feeds import read_feeds
+from flightnet.sources.feeds import Feeds, read_feeds
 from flightnet.streaming import routes as streams
 from oracle import as_multiset, spark_rows
 
@@ -58,6 +58,14 @@ def test_store_round_trip_and_reset(spark, sf001, scratch):
     assert summary == {"country": (0, 3), "airline": (0, 8), "airport": (0, 12), "route": (0, 8)}
 
 
+def test_load_without_an_accepted_route(spark, odd, scratch):
+    feeds = read_feeds(spark, odd)
+    load_feeds(spark, feeds, scratch)
+    none = Feeds(feeds.countries, feeds.airlines.limit(0), feeds.airports.limit(0), feeds.routes.where("airline_id > 0"))
+    report = {r.entity: r.n_loaded for r in load_feeds(spark, none, scratch).collect()}
+    assert report["route"] == 0 and store.read_table(spark, scratch, "route").count() == 0
+
+
 def test_whole_load_is_idempotent(spark, odd, scratch):
     feeds = read_feeds(spark, odd)
     first = sorted(tuple(r) for r in load_feeds(spark, feeds, scratch).collect())
@@ -65,7 +73,9 @@ def test_whole_load_is_idempotent(spark, odd, scratch):
     assert first == second
     for entity, n_raw, n_loaded, n_rejected in first:
         assert n_raw == n_loaded + n_rejected
-    routes = spark.read.parquet(f"{scratch}/routes")
+    routes = store.read_table(spark, scratch, "route")
+    lines = spark.read.parquet(f"{scratch}/route_lines")
+    assert lines.count() == feeds.routes.count() and lines.where("status = 'loaded'").count() == routes.count()
     assert as_multiset(spark_rows(routes)) == as_multiset(spark_rows(jobs.ingest_routes(spark, odd)))
     rejects = spark.read.parquet(f"{scratch}/rejects")
     assert rejects.count() == sum(r[3] for r in first)

@@ -47,6 +47,7 @@ CASES = {
     "feed_null_profile": (jobs.feed_null_profile, quality.FEED_NULL_PROFILE_SQL),
     "normalize_quotes": (jobs.normalize_quotes, quality.NORMALIZE_QUOTES_SQL),
     "duplicate_route_lines": (jobs.duplicate_route_lines, quality.DUPLICATE_ROUTE_LINES_SQL),
+    "airport_outages": (jobs.airport_outages, deliveries.AIRPORT_OUTAGES_SQL),
     "numbered_route_lines": (jobs.numbered_route_lines, deliveries.NUMBERED_ROUTE_LINES_SQL),
     "route_changes": (jobs.route_changes, deliveries.ROUTE_CHANGES_SQL),
     "stored_country_profiles": (jobs.stored_country_profiles, traffic.COUNTRY_PROFILES_SQL),
