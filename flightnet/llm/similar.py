@@ -38,7 +38,8 @@ def banding(threshold: float, recall: float, most_bands: int = 16) -> tuple[int,
     for rows in range(1, 33):
         missed = math.log1p(-min(threshold**rows, 1 - 1e-12))
         bands = max(1, math.ceil(math.log(1 - recall) / missed))
-        if bands <= most_bands:
+        # Low thresholds need many bands of a single hash; recall comes first.
+        if rows == 1 or bands <= most_bands:
             best = (bands, rows)
     return best
 

@@ -49,9 +49,10 @@ def test_links_and_classes(spark, monkeypatch, block):
 
 
 def test_banding_reaches_its_recall():
-    for threshold in (0.5, 0.8, 0.95):
-        bands, rows = similar.banding(threshold, 0.99)
-        assert 1 - (1 - threshold**rows) ** bands >= 0.99
+    for threshold in (0.05, 0.1, 0.3, 0.5, 0.8, 0.95):
+        for recall in (0.9, 0.99, 0.999):
+            bands, rows = similar.banding(threshold, recall)
+            assert 1 - (1 - threshold**rows) ** bands >= recall
 
 
 def test_repeated_rows_and_empty_table(spark):
