@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNull
 
+from flightnet.session import stored
+
 END = "\r\n\r\n"
 PARTITION_BYTES = 16 << 20
 BATCH_BYTES = 8 << 20
@@ -51,8 +53,9 @@ def records(pages: DataFrame, id: str = "page_id", url: str = "url", html: str =
     """
     payload = F.coalesce(F.col(html), F.lit(""))
     known = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), payload.alias("payload"), base32_sha1(payload.cast("binary")).alias("digest"))
-    # Only payloads that occur more than once need to find their first page.
-    firsts = (
+    # Only payloads that occur more than once need to find their first page. They are written
+    # out before the join: a payload that very many pages share can then be split over tasks.
+    firsts = stored(
         known.where(F.octet_length("payload") >= least)
         .groupBy("digest")
         .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
