@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightnet.session import materialize
+from flightnet.session import materialize, stored
 
 SPACES = r"[\x20\x09-\x0D]"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
@@ -146,7 +146,9 @@ def _estimates(core: DataFrame) -> DataFrame:
     found = _factored(core.groupBy("pool").agg(*sums))
     size = reduce(lambda a, b: a + b, [F.log(F.col(f"l{i}_{i}")) for i in range(P)])
     kept = [f"m{i}" for i in range(P)] + [f"l{i}_{j}" for i in range(P) for j in range(i + 1)]
-    return materialize(found.select("pool", size.alias("log_determinant"), *kept))
+    # Tables with a row a pool are written out, so that Spark knows how small they are and needn't
+    # move the texts to them; a large one is joined by a shuffle that splits busy pools.
+    return stored(found.select("pool", size.alias("log_determinant"), *kept))
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -162,10 +164,10 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     current estimate give the next one, until no pool's determinant shrinks.
     """
     def core(near: DataFrame) -> DataFrame:
-        limits = near.groupBy("pool").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
+        limits = stored(near.groupBy("pool").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")))
         return near.join(limits, "pool").where("distance <= limit")
 
-    medians = vectors.groupBy("pool").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(X)])
+    medians = stored(vectors.groupBy("pool").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(X)]))
     spread = reduce(lambda a, b: a + b, [((F.col(x) - F.col(f"m{i}")) / f) ** 2 for i, (x, f) in enumerate(zip(X, FEATURES.values(), strict=True))])
     estimates = _estimates(core(vectors.join(medians, "pool").withColumn("distance", spread).select("pool", *X, "distance")))
     while True:
@@ -200,16 +202,16 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
     pools = sizes.join(rest, "wide", "left").select(
         "narrow", F.when(~small, F.col("narrow")).when(F.col("n_wide") >= MIN_GROUP, F.col("wide")).otherwise("rest").alias("pool"), "n"
     )
-    pools = materialize(pools)
+    pools = stored(pools)
     # A last remainder that is small itself is held against all texts of its language, or against all there are.
     left = pools.where("pool = 'rest'").agg(F.sum("n").alias("n_left")).where(F.col("n_left") < MIN_GROUP)
     languages = sizes.groupBy("wide").agg(F.sum("n").alias("n_language"))
     whole = F.when(F.col("n_language") >= MIN_GROUP, F.concat(F.lit("all "), "wide")).otherwise("all")
     pools = pools.join(F.broadcast(left), F.col("pool") == "rest", "left").join(sizes.select("narrow", "wide"), "narrow").join(languages, "wide")
-    pools = materialize(pools.select("narrow", "wide", F.when(F.col("n_left").isNotNull(), whole).otherwise(F.col("pool")).alias("pool")))
+    pools = stored(pools.select("narrow", "wide", F.when(F.col("n_left").isNotNull(), whole).otherwise(F.col("pool")).alias("pool")))
     used = pools.select("pool").distinct()
     # A text can take part in the estimates of its own pool and in those of its language or of all texts.
-    parts = pools.select("narrow", F.explode(F.array_distinct(F.array("pool", F.concat(F.lit("all "), "wide"), F.lit("all")))).alias("pool")).join(used, "pool")
+    parts = stored(pools.select("narrow", F.explode(F.array_distinct(F.array("pool", F.concat(F.lit("all "), "wide"), F.lit("all")))).alias("pool")).join(used, "pool"))
     estimates = robust_estimates(rows.where("NOT base_failed").join(parts, "narrow").select("pool", *X))
     pooled = rows.join(pools.select("narrow", "pool"), "narrow", "left")
     return _with_distance(pooled, estimates).select(
