@@ -39,13 +39,14 @@ class TripGraph:
         return self.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
 
 
-def _coded(c: str):
+def coded(c: str):
+    """Whether column ``c`` holds an airport code."""
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
 def trip_graph(net: Network) -> TripGraph:
-    vertices = net.airports.where(_coded("icao")).select(F.col("icao").alias("id")).distinct()
-    edges = net.legs().where(_coded("src_code") & _coded("dest_code")).select(
+    vertices = net.airports.where(coded("icao")).select(F.col("icao").alias("id")).distinct()
+    edges = net.legs().where(coded("src_code") & coded("dest_code")).select(
         F.col("src_code").alias("src"), "route_id", F.col("dest_code").alias("dst")
     )
     return TripGraph(vertices, edges)
@@ -119,7 +120,7 @@ def component_sizes(graph: TripGraph, components: DataFrame) -> DataFrame:
 
 def component_country_spread(net: Network, components: DataFrame) -> DataFrame:
     """Accepted airports and distinct countries per component (a shared code maps to all its airports)."""
-    airports = net.airports.where(_coded("icao")).select(F.col("icao").alias("id"), "country")
+    airports = net.airports.where(coded("icao")).select(F.col("icao").alias("id"), "country")
     return (
         components.join(airports, "id")
         .groupBy("component")

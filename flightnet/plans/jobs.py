@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightnet import schemas
-from flightnet.operators import alternates, approx, deliveries, distances, loading, lookups, quality, round_trips, search, traffic
+from flightnet.operators import airline_trips, alternates, approx, deliveries, distances, loading, lookups, quality, round_trips, search, traffic
 from flightnet.operators import graph as graph_ops
 from flightnet.operators import requests as requests_ops
 from flightnet.operators.cut_vertices import cut_vertices
@@ -224,6 +224,11 @@ def transfer_demand(spark: SparkSession, folder: str) -> DataFrame:
     return search.transfer_demand(g, *search.trip_answers(g, stored_requests(spark, folder)))
 
 
+def single_airline_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The airlines that can carry each stored trip request all the way."""
+    return airline_trips.single_airline_trips(network(spark, folder), stored_requests(spark, folder))
+
+
 def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     g = trip_graph(spark, folder)
     return graph_ops.component_sizes(g, graph_ops.connected_components(g))
