@@ -105,7 +105,7 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alike_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of documents whose fingerprints are alike."""
+    """Every document with its class of alike fingerprints and its number of links."""
     return spots.alike_texts(read(spark, folder, "documents"))
 
 

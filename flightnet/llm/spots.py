@@ -14,11 +14,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightnet.operators.components import component_labels
 from flightnet.session import materialize
 
 THRESHOLD = 0.8
 # Signatures are counted in so many groups, few enough to hand the counts to every task.
 COUNTERS = 1 << 18
+# Sets that are compared at once; where more meet, they go block by block.
+BLOCK = 128
 # Frequent words of English, German, French and Spanish.
 COMMON_WORDS = (
     "the of and to a in is that it for was on with as by be this are at from "
@@ -78,24 +81,53 @@ def _sizes_fit(a: Column, b: Column, threshold: float) -> Column:
     return F.least(a, b) / F.greatest(a, b) >= threshold
 
 
+def _linked(members: Column, bucket: Column, across: Column, threshold: float) -> Column:
+    """For each member the places of those it is linked to; a pair counts only in the first bucket where it meets."""
+    places = F.sequence(F.lit(0), F.size(members) - 1)
+
+    def of(a: Column, at: Column) -> Column:
+        def near(place: Column) -> Column:
+            b = F.get(members, place)
+            first = F.get(F.array_intersect(a["buckets"], b["buckets"]), F.lit(0)) == bucket
+            return (place != at) & (~across | (a["side"] != b["side"])) & first & alike(a["own"], b["own"], threshold)
+
+        return F.filter(places, near)
+
+    return F.transform(members, of)
+
+
+def _roots(linked: Column) -> Column:
+    """For each place of ``linked`` the first place that links connect it to."""
+
+    def joined(roots: Column, own: Column) -> Column:
+        return F.transform(roots, lambda r: F.when(F.array_contains(own, r), F.array_min(own)).otherwise(r))
+
+    def step(roots: Column, links: Column) -> Column:
+        own = F.array_distinct(F.transform(links["to"], lambda place: F.get(roots, place)))
+        return F.when(F.size(links["to"]) > 1, F.transform(F.array(own), lambda o: joined(roots, o))[0]).otherwise(roots)
+
+    with_self = F.transform(linked, lambda to, at: F.struct(F.concat(F.array(at), to).alias("to")))
+    return F.aggregate(with_self, F.sequence(F.lit(0), F.size(linked) - 1), step)
+
+
 def alike_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """``(first_id, second_id, likeness)`` for texts whose fingerprints have a likeness of ``threshold`` or more.
+    """``(id, class_id, n_links)`` for each row of ``docs``.
 
-    Of texts with equal fingerprints, the one with the smallest id is paired with each
-    of the others and alone stands for them in all further pairs, so many copies don't
-    make a pair of every two. ``threshold`` lies between 0 and 1. Rows without an id
-    take no part.
+    ``n_links`` counts the other rows whose fingerprints have a likeness of
+    ``threshold`` or more, which lies between 0 and 1; ``class_id`` is the smallest id
+    among all rows that such links connect. Texts with equal fingerprints are compared
+    once for all of them. Rows without an id keep a null class and link nothing.
 
     In the order of rarity, two sets that are alike share one of their first
     signatures; how many of these must be looked at follows from the set's size. Sets
-    meet there if their length classes are equal or neighbours.
+    meet there if their length classes are equal or neighbours. Those that meet are
+    compared block by block, and only their links are summed, so no pair is written out.
     """
-    signed = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), signatures(F.col(text)).alias("own"))
-    named = materialize(signed.select("id", F.unhex(F.md5(fingerprint(F.col("own")).cast("binary"))).alias("node"), "own"))
-    sets = named.groupBy("node").agg(F.min("id").alias("first_id"), F.first("own").alias("own"))
+    named = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    signed = named.where("id IS NOT NULL").select("id", signatures(F.col("text")).alias("own"))
+    signed = materialize(signed.select("id", F.unhex(F.md5(fingerprint(F.col("own")).cast("binary"))).alias("node"), "own"))
+    sets = signed.groupBy("node").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("own").alias("own"))
     sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()))
-    copies = named.select("id", "node").distinct().join(sets.select("node", "first_id"), "node").where("id != first_id")
-    sets = sets.drop("node")
 
     # Any order that is the same for all sets finds every pair; counts shared by a few signatures are near enough to put rare ones first.
     counter = lambda s: F.pmod(s, F.lit(COUNTERS)).cast("int")
@@ -105,19 +137,36 @@ def alike_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", thresho
     by_rarity = F.sort_array(F.transform("own", lambda s: F.struct(F.get("times", counter(s)).alias("times"), s.alias("signature"))))
     n = F.size("own")
     firsts = F.slice(by_rarity, F.lit(1), n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
-    rare = sets.crossJoin(F.broadcast(times)).select("number", n.alias("n"), length_class(F.col("own"), threshold).alias("length"), F.explode(firsts["signature"]).alias("signature"))
-    # Each set waits in its own class for those of the same class and of the next one.
-    visits = rare.select(
-        F.col("number").alias("other"), F.col("n").alias("n_other"), "signature", F.explode(F.array(F.lit(0), F.lit(1))).alias("above"), F.col("length").alias("own_length")
-    ).withColumn("length", F.col("own_length") - F.col("above"))
-    once = (F.col("above") == 1) | (F.col("number") < F.col("other"))
-    met = rare.join(visits, ["signature", "length"]).where(once & _sizes_fit(F.col("n"), F.col("n_other"), threshold)).select("number", "other").distinct()
-
-    others = sets.select(F.col("number").alias("other"), F.col("first_id").alias("second_id"), F.col("own").alias("theirs"))
-    pairs = met.join(sets, "number").join(others, "other").where(alike(F.col("own"), F.col("theirs"), threshold))
-    return pairs.select(
-        F.least("first_id", "second_id").alias("first_id"), F.greatest("first_id", "second_id").alias("second_id"), likeness(F.col("own"), F.col("theirs")).alias("likeness")
-    ).unionByName(copies.select("first_id", F.col("id").alias("second_id"), F.lit(1.0).alias("likeness")))
+    rare = sets.crossJoin(F.broadcast(times)).select("number", length_class(F.col("own"), threshold).alias("length"), firsts["signature"].alias("rare"))
+    # Each set waits in its own length class and in the one below.
+    waits = lambda below: F.transform("rare", lambda s: F.xxhash64(s, F.col("length") - below))
+    members = materialize(rare.select("number", F.explode(F.array_distinct(F.concat(waits(0), waits(1)))).alias("bucket")))
+    # Many signatures gather the same sets again; one bucket for each such gathering is enough.
+    same = [F.bit_xor(F.xxhash64("number")), F.bit_xor(F.xxhash64("number", F.lit(1)))]
+    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), same[0].alias("a"), same[1].alias("b")).where("n > 1")
+    buckets = materialize(buckets.groupBy("n", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket", "n"))
+    met = materialize(members.join(buckets, "bucket"))
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = met.select("number", "bucket", F.pmod(F.xxhash64("number"), blocks).cast("int").alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    placed = placed.select("number", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+    of_set = met.groupBy("number").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    shown = sets.select("number", "copies", "own").join(of_set, "number").join(placed, "number")
+    together = shown.groupBy("bucket", "low", "high").agg(F.collect_list(F.struct("number", "copies", "side", "buckets", "own")).alias("members"))
+    linked = together.where(F.size("members") > 1).withColumn("linked", _linked(F.col("members"), F.col("bucket"), F.col("low") != F.col("high"), threshold))
+    linked = linked.where(F.exists("linked", lambda to: F.size(to) > 0)).select("members.number", "members.copies", "linked", _roots(F.col("linked")).alias("roots"))
+    total = lambda to: F.aggregate(to, F.lit(0).cast("long"), lambda sum, place: sum + F.get("copies", place))
+    row = F.transform("linked", lambda to, at: F.struct(F.get("number", at).alias("number"), F.get("number", F.get("roots", at)).alias("root"), total(to).alias("links")))
+    found = materialize(linked.select(F.inline(row)).where("links > 0"))
+
+    labels = component_labels(found.select(F.col("number").alias("u"), F.col("root").alias("v"))).withColumnRenamed("id", "number")
+    grouped = sets.select("number", "node", "first_id", "copies").join(labels, "number", "left").withColumn("component", F.coalesce("component", "number"))
+    heads = materialize(grouped.groupBy("component").agg(F.min("first_id").alias("class_id")))
+    links = found.groupBy("number").agg(F.sum("links").alias("links"))
+    known = grouped.join(heads, "component").join(links, "number", "left")
+    known = materialize(known.select("node", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+    unnamed = named.where("id IS NULL").select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    return signed.select("id", "node").join(known, "node").select("id", "class_id", "n_links").unionByName(unnamed).withColumnRenamed("id", id)
 
 
 def with_next(docs: DataFrame, ranges: int) -> DataFrame:

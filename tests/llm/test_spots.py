@@ -33,7 +33,7 @@ def test_likeness(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5, 0.1])
-def test_finds_all_alike_texts(spark, threshold):
+def test_finds_all_alike_texts(spark, threshold, monkeypatch):
     # Texts made up for the test: edited and exact copies, of many lengths.
     rng = random.Random(4)
     part = lambda: f"{rng.choice(['the', 'of the', 'in', 'and'])} {''.join(rng.choices('xyzvw', k=3))} {''.join(rng.choices('xyzvw', k=2))}"
@@ -42,14 +42,19 @@ def test_finds_all_alike_texts(spark, threshold):
         parts = [part() for _ in range(rng.choice([1, 2, 5, 10, 60]))]
         texts += [" ".join(p for p in parts if rng.random() < kept) for kept in (1, 1, 0.95, 0.9, 0.7, 0.5)]
     docs = spark.createDataFrame([*enumerate(texts), (None, texts[5])], "doc_id long, text string")
-    groups: dict[frozenset, list] = {}
-    for i, t in enumerate(texts):
-        groups.setdefault(frozenset(plain(t)), []).append(i)
-    want = {(g[0], i): 1.0 for g in groups.values() for i in g[1:]}
-    for a, (i, *_) in groups.items():
-        want |= {(i, j): len(a & b) / len(a | b) for b, (j, *_) in groups.items() if i < j and len(a & b) / len(a | b) >= threshold}
-    rows = spots.alike_texts(docs, threshold=threshold).collect()
-    assert {(r.first_id, r.second_id): r.likeness for r in rows} == pytest.approx(want) and len(rows) == len(want)
+    sets = [plain(t) for t in texts]
+    near = [[j for j, b in enumerate(sets) if j != i and len(a & b) / len(a | b) >= threshold] for i, a in enumerate(sets)]
+    want = {}
+    for i in range(len(texts)):
+        group, ahead = set(), [i]
+        while ahead:
+            group.add(k := ahead.pop())
+            ahead += set(near[k]) - group
+        want[i] = (min(group), len(near[i]))
+    for block in (spots.BLOCK, 3):
+        monkeypatch.setattr(spots, "BLOCK", block)
+        rows = spots.alike_texts(docs, threshold=threshold).collect()
+        assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == want | {None: (None, 0)} and len(rows) == len(texts) + 1
     assert spots.alike_texts(docs.limit(0)).count() == 0
 
 
