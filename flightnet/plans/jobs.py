@@ -26,7 +26,7 @@ from flightnet.operators.ingest import Load, validate
 from flightnet.operators.network import Network
 from flightnet.operators.pagerank import page_ranks
 from flightnet.session import scratch_path, stored
-from flightnet.sources import store
+from flightnet.sources import graph_files, store
 from flightnet.sources.csv import read_feed_csv, write_feed_csv
 from flightnet.sources.feeds import read_feed, read_feeds, read_trip_requests
 from flightnet.streaming import routes as streams
@@ -461,6 +461,11 @@ def stored_country_profiles(spark: SparkSession, folder: str, target: str | None
     return traffic.country_profiles(store.load_network(spark, path))
 
 
+def export_graph_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the accepted network into ``target`` as files for a graph database's bulk loader; returns rows per kind."""
+    return graph_files.export_graph_files(network(spark, folder).materialized(), _target(spark, target, "graph-files"))
+
+
 def store_reset(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Save the network into ``target``, reset it twice, and report the empty tables."""
     path = _target(spark, target, "network-store")
