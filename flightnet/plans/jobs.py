@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightnet import schemas
-from flightnet.operators import airline_trips, alternates, approx, deliveries, distances, loading, lookups, quality, round_trips, search, traffic
+from flightnet.operators import airline_trips, alternates, approx, deliveries, distances, loading, lookups, quality, round_trips, search, shutdowns, traffic
 from flightnet.operators import graph as graph_ops
 from flightnet.operators import requests as requests_ops
 from flightnet.operators.cut_vertices import cut_vertices
@@ -201,6 +201,11 @@ def critical_airports(spark: SparkSession, folder: str) -> DataFrame:
     return cut_vertices(trip_graph(spark, folder).edges.select(F.col("src").alias("u"), F.col("dst").alias("v")))
 
 
+def airline_shutdown_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the network would lose with each airline: connections, served codes, and codes cut off from the rest."""
+    return shutdowns.shutdown_impact(network(spark, folder))
+
+
 def round_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of airport codes that reach each other there and back."""
     g = trip_graph(spark, folder)
