@@ -98,11 +98,13 @@ def start_route_ingest(
         with_ids = batch.join(F.broadcast(ordinals), "_file").withColumn(
             "line_id", F.shiftleft("_file_ordinal", ROW_INDEX_BITS) + F.col("_row")
         )
-        checked = check_routes(with_ids, airports, airlines)
-        status = checked.select(*schemas.ROUTES.fieldNames(), "status", "raw").persist()
+        # Only rejects keep the text of their line. The lines are written once and read for both tables, so that a batch of any size needs no room in memory.
+        raw = F.when(F.col("status") != LOADED, F.col("raw")).alias("raw")
+        checked, path = check_routes(with_ids, airports, airlines).select(*schemas.ROUTES.fieldNames(), "status", raw), f"{out}/_checked/batch_id={batch_id}"
+        checked.write.mode("overwrite").parquet(path)
+        status = batch.sparkSession.read.schema(checked.schema).parquet(path)
         accepted(status, schemas.ROUTES).write.mode("overwrite").parquet(f"{out}/routes/batch_id={batch_id}")
         rejects_of("route", status).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
-        status.unpersist()
 
     spark = lines.sparkSession
     empty = spark.createDataFrame([], "_file string, _file_ordinal long")

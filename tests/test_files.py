@@ -19,6 +19,7 @@ from flightnet.sources.csv import read_feed_csv, render_lines, write_feed_csv
 from flightnet.sources.feeds import Feeds, read_feeds
 from flightnet.streaming import routes as streams
 from oracle import as_multiset, spark_rows
+from small_network import write_small_network
 
 
 def test_csv_round_trip_is_exact(spark, odd, scratch):
@@ -105,6 +106,14 @@ def test_stream_ingest_survives_restart(spark, odd, scratch):
     assert rejects.count() == load.route_status.where("status <> 'loaded'").count()
 
 
+def test_stream_ingest_holds_no_batch_in_memory(spark, scratch, monkeypatch):
+    folder, held = write_small_network(spark, f"{scratch}/feeds"), []
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(1)), name, lambda df, *level: held.append(df) or df)
+    assert jobs.stream_route_ingest(spark, folder, f"{scratch}/target").count() == jobs.ingest_routes(spark, folder).count()
+    assert not held
+
+
 def test_multi_file_route_feed(spark, odd, scratch):
     # The same feeds, with the route feed split into three part files.
     for name in ("country_feed", "airline_feed", "airport_feed", "trip_request"):
