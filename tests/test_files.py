@@ -114,6 +114,12 @@ def test_stream_ingest_holds_no_batch_in_memory(spark, scratch, monkeypatch):
     assert not held
 
 
+def test_raw_route_lines_are_put_together_after_the_joins(spark, scratch, capsys):
+    validate(read_feeds(spark, write_small_network(spark, scratch))).route_status.select("status", "raw").explain()
+    above, joined = capsys.readouterr().out.split("Join", 1)
+    assert " AS raw#" in above and " AS raw#" not in joined
+
+
 def test_multi_file_route_feed(spark, odd, scratch):
     # The same feeds, with the route feed split into three part files.
     for name in ("country_feed", "airline_feed", "airport_feed", "trip_request"):
