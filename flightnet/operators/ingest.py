@@ -17,8 +17,9 @@ country listed twice never clones a row.
 Plan shape: the country names are a fixed, small lookup and are broadcast.
 Route validation joins the route lines with the accepted airports (twice)
 and airline ids through left joins on unique keys, so no row is ever
-multiplied; Spark's adaptive execution picks broadcast or shuffle joins
-from the runtime sizes and splits skewed hub partitions.
+multiplied. Airports grow with the feeds: each task looks up only its share
+of them, and route lines pass by unsorted, so a hub with a large part of all
+lines takes no more memory than any other airport.
 """
 
 from __future__ import annotations
@@ -282,7 +283,7 @@ def validate(feeds: Feeds) -> Load:
     airport_status = check_airports(feeds.airports, countries)
     airlines = accepted(airline_status, schemas.AIRLINES)
     airports = accepted(airport_status, schemas.AIRPORTS)
-    route_status = check_routes(feeds.routes, airports, airlines)
+    route_status = check_routes(feeds.routes, airports.hint("shuffle_hash"), airlines)
     return Load(countries, airline_status, airport_status, route_status)
 
 

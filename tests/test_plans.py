@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from flightnet.plans import jobs
@@ -36,3 +38,10 @@ def test_relationships_reuse_the_validation_joins(spark, sf001):
     routes = joins(jobs.ingest_routes(spark, sf001))
     for job in (jobs.edges_outbound, jobs.edges_inbound):
         assert joins(job(spark, sf001)) == routes
+
+
+@pytest.mark.parametrize("name", ["city_outbound_counts"])
+def test_tasks_hold_a_share_of_the_airports(spark, sf001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    assert re.search(r"ShuffledHashJoin \[src_airport_id#", text)
+    assert not re.search(r"(Broadcast\w+|SortMerge)Join \[(src|dst)_airport_id#", text)
