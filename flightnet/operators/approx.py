@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flightnet.operators import traffic
 from flightnet.operators.network import Network
+from flightnet.session import spread
 
 def approx_top_cities(net: Network, k: int = 10) -> DataFrame:
     """The k busiest city names with an estimated total of legs leaving plus arriving."""
@@ -42,5 +43,6 @@ def approx_destinations_per_airport(net: Network) -> DataFrame:
     pair, so a hub's destinations land in many tasks — then a count per
     source.
     """
-    pairs = net.legs().select(F.col("src_airport_id").alias("airport_id"), "dst_airport_id").distinct()
+    pairs = net.legs().select(F.col("src_airport_id").alias("airport_id"), "dst_airport_id")
+    pairs = spread(pairs, "airport_id", "dst_airport_id").distinct()
     return pairs.groupBy("airport_id").agg(F.count(F.lit(1)).alias("est_destinations"))

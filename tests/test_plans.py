@@ -45,3 +45,8 @@ def test_tasks_hold_a_share_of_the_airports(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     assert re.search(r"ShuffledHashJoin \[src_airport_id#", text)
     assert not re.search(r"(Broadcast\w+|SortMerge)Join \[(src|dst)_airport_id#", text)
+
+
+@pytest.mark.parametrize("name", ["approx_destinations_per_airport"])
+def test_a_hub_is_spread_before_distinct_values_are_held(spark, sf001, name):
+    assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
