@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flightnet.operators.network import Network
 from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
+from flightnet.session import spread
 
 
 def _count() -> Column:
@@ -207,8 +208,8 @@ def routes_per_airline(net: Network) -> DataFrame:
 def airline_airport_reach(net: Network) -> DataFrame:
     """Distinct airports and countries that each airline's legs touch.
 
-    Ends are de-duplicated per (airline, airport) first, so the busiest
-    carrier is spread across the shuffle by airport, then counted.
+    Ends are spread by airline and airport before they are de-duplicated and
+    counted, so that neither the busiest carrier nor a hub fills one task.
     """
     ends = (
         net.legs()
@@ -222,9 +223,8 @@ def airline_airport_reach(net: Network) -> DataFrame:
                 )
             ),
         )
-        .distinct()
     )
-    return ends.groupBy("airline_id").agg(
+    return spread(ends, "airline_id", "airport_id").distinct().groupBy("airline_id").agg(
         _count().alias("n_airports"), F.countDistinct("country").alias("n_countries")
     )
 
