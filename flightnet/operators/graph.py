@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightnet.operators.components import component_labels
 from flightnet.operators.network import Network
 from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
-from flightnet.session import materialize
+from flightnet.session import materialize, spread
 
 
 @dataclass(frozen=True)
@@ -56,28 +56,25 @@ def trip_graph(net: Network) -> TripGraph:
 def graph_stats(graph: TripGraph) -> DataFrame:
     """One row: vertices, edges, distinct pairs, self-loops and vertices on no edge.
 
-    Vertex rows and edge rows are stacked and reduced in one aggregation,
-    so the figures come from a single pass without joining one-row results.
+    Vertex rows and rows of distinct pairs are stacked and added up in one
+    aggregation, without joining one-row results. Edges are spread by both ends
+    first: a hub's pairs don't meet in one task, and both uses share the shuffle.
     """
-    touched = graph.edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    edges = spread(graph.edges.select("src", "dst"), "src", "dst")
+    touched = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    zero = F.lit(0).cast("long")
     vertex_rows = graph.vertices.join(
         touched.withColumn("_touched", F.lit(True)), "id", "left"
     ).select(
-        F.lit(1).alias("is_vertex"), F.lit(0).alias("is_edge"),
-        F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
-        F.lit(0).alias("is_loop"), F.when(F.col("_touched").isNull(), 1).otherwise(0).alias("is_lonely"),
-    )
-    edge_rows = graph.edges.select(
-        F.lit(0).alias("is_vertex"), F.lit(1).alias("is_edge"), "src", "dst",
-        F.when(F.col("src") == F.col("dst"), 1).otherwise(0).alias("is_loop"), F.lit(0).alias("is_lonely"),
+        F.lit(1).alias("n_vertices"), zero.alias("n_edges"), F.lit(0).alias("n_pairs"), zero.alias("n_self_loops"),
+        F.when(F.col("_touched").isNull(), 1).otherwise(0).alias("n_lonely"),
     )
-    return vertex_rows.unionByName(edge_rows).agg(
-        F.coalesce(F.sum("is_vertex"), F.lit(0)).cast("long").alias("n_vertices"),
-        F.coalesce(F.sum("is_edge"), F.lit(0)).cast("long").alias("n_edges"),
-        F.count_distinct("src", "dst").alias("n_pairs"),
-        F.coalesce(F.sum("is_loop"), F.lit(0)).cast("long").alias("n_self_loops"),
-        F.coalesce(F.sum("is_lonely"), F.lit(0)).cast("long").alias("n_lonely"),
+    pair_rows = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).select(
+        F.lit(0).alias("n_vertices"), F.col("mult").alias("n_edges"), F.lit(1).alias("n_pairs"),
+        F.when(F.col("src") == F.col("dst"), F.col("mult")).otherwise(zero).alias("n_self_loops"), F.lit(0).alias("n_lonely"),
     )
+    rows = vertex_rows.unionByName(pair_rows)
+    return rows.agg(*[F.coalesce(F.sum(c), zero).cast("long").alias(c) for c in rows.columns])
 
 
 def airport_degree(graph: TripGraph) -> DataFrame:

@@ -47,6 +47,6 @@ def test_tasks_hold_a_share_of_the_airports(spark, sf001, name):
     assert not re.search(r"(Broadcast\w+|SortMerge)Join \[(src|dst)_airport_id#", text)
 
 
-@pytest.mark.parametrize("name", ["approx_destinations_per_airport", "airline_airport_reach"])
+@pytest.mark.parametrize("name", ["approx_destinations_per_airport", "airline_airport_reach", "trip_graph_stats"])
 def test_a_hub_is_spread_before_distinct_values_are_held(spark, sf001, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
