@@ -40,7 +40,7 @@ def test_relationships_reuse_the_validation_joins(spark, sf001):
         assert joins(job(spark, sf001)) == routes
 
 
-@pytest.mark.parametrize("name", ["city_outbound_counts", "top_airports", "approx_hub_share"])
+@pytest.mark.parametrize("name", ["city_outbound_counts", "top_airports", "approx_hub_share", "edges_outbound"])
 def test_tasks_hold_a_share_of_the_airports(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     assert re.search(r"ShuffledHashJoin \[src_airport_id#", text)
