@@ -2,17 +2,19 @@
 
 Positions are points on a sphere in space, so neither the poles nor the 180th meridian
 are special. Space is cut into cubes of 32 sizes, each twice as wide as the one before.
-The smallest cube that an airport shares with another one bounds the distance to its
-nearest neighbour, which therefore lies in one of the 27 cubes of the next size around
-it. Crowded regions are searched in small cubes, lone airports in large ones, and
-airports at the same position count as one point.
+Sorted by the cubes they lie in, from the widest to the finest, an airport's neighbours
+in the order share its smallest shared cube, so the nearer of them bounds the distance to
+the nearest airport. That one then lies in one of the few cubes of about this size that
+the airport's surroundings touch. Crowded regions are searched in small cubes, lone
+airports in large ones, and airports at the same position count as one point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightnet.operators.numbering import numbered
 from flightnet.session import stored
 
 EARTH_KM = 6371.0
@@ -21,10 +23,18 @@ EQUAL_KM = 1e-6
 # The finest cubes are 12 mm wide; on the widest level one cube holds the whole globe.
 LEVELS = 31
 AXES = ("x", "y", "z")
+# Airports are held against their neighbours in the sorted order by blocks of this many.
+BLOCK = 1 << 16
 
 
-def _cubes(level: Column | int) -> list[Column]:
-    return [F.expr(f"shiftright(cell_{a}, {level})").alias(f"cube_{a}") for a in AXES]
+def _cell(axis: str, beside: Column | float = 0.0) -> Column:
+    """The finest cube along ``axis`` at ``at``, or ``beside`` it."""
+    return F.floor((F.col(f"at.{axis}") + beside + 1) * (1 << LEVELS - 2)).cast("long")
+
+
+def _apart(a: str, b: str) -> Column:
+    """The straight distance of two points, in radii of the earth."""
+    return F.sqrt(sum(((F.col(f"{a}.{x}") - F.col(f"{b}.{x}")) ** 2 for x in AXES), F.lit(0.0)))
 
 
 def _km(a: str, b: str) -> Column:
@@ -45,21 +55,33 @@ def alternate_airports(airports: DataFrame) -> DataFrame:
     point = F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
     # Adding zero turns -0.0 into 0.0, so that equal points are equal in all bits.
     placed = placed.select("airport_id", (F.col("latitude") + 0.0).alias("latitude"), (F.col("longitude") + 0.0).alias("longitude")).select("airport_id", "latitude", "longitude", point.alias("at"))
-    cells = [F.floor((F.col(f"at.{a}") + 1) * (1 << LEVELS - 2)).cast("long").alias(f"cell_{a}") for a in AXES]
     lowest = F.min("airport_id").alias("first_id")
     spots = placed.groupBy("latitude", "longitude").agg(lowest, F.count(F.lit(1)).alias("n"), F.first("at").alias("at"))
-    spots = stored(spots.select("first_id", "n", "at", *cells))
-    keyed = stored(spots.select("first_id", "n", "at", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level"), *[F.col(f"cell_{a}") for a in AXES]).select("first_id", "n", "at", "level", *_cubes("level")))
-    cube = ["level", *[f"cube_{a}" for a in AXES]]
-    shared = stored(keyed.groupBy(*cube).agg(F.sum("n").alias("n")).where("n > 1").drop("n"))
-    smallest = keyed.select("first_id", *cube).join(shared, cube).groupBy("first_id").agg(F.min("level").alias("shared"))
-    level = F.least(F.col("shared") + 1, F.lit(LEVELS))
-    around = spots.join(smallest, "first_id").select("first_id", F.col("n").alias("own_n"), F.col("at").alias("own_at"), level.alias("level"), *[F.col(f"cell_{a}") for a in AXES])
-    around = around.select("first_id", "own_n", "own_at", "level", *_cubes("level"))
+    # One digit from 0 to 7 for each size of cubes: which eighth of the wider cube a point lies in.
+    eighths = sum((F.bin(_cell(a)).cast("decimal(31,0)") * k for a, k in zip(AXES, (4, 2, 1), strict=True)), F.lit(0))
+    spots = numbered(spots.select("first_id", "n", "at", eighths.alias("eighths")), "eighths").drop("eighths")
+
+    # The first and the last of a block are in the next ones too, so that no neighbours are missed.
+    block = lambda place: F.floor(place / BLOCK)
+    blocks = spots.withColumn("block", F.explode(F.array_distinct(F.array(*[block(F.col("number") + k) for k in (-1, 0, 1)]))))
+    order = Window.partitionBy("block").orderBy("number")
+    beside = blocks.withColumns({"before": F.lag("at").over(order), "after": F.lead("at").over(order)}).where(F.col("block") == block(F.col("number")))
+    nearer = F.when(F.col("n") > 1, 0.0).otherwise(F.least(_apart("at", "before"), _apart("at", "after")))
+    reached = beside.select("first_id", "n", "at", (nearer * (1 + 1e-9) + 2 * EQUAL_KM / EARTH_KM).alias("reach")).where("reach IS NOT NULL")
+    # Cubes at least as wide as the surroundings: these touch no more than two along each axis.
+    level = F.greatest(F.lit(0), F.least(F.lit(LEVELS), F.ceil(F.log2(F.col("reach") * (1 << LEVELS - 1))).cast("int")))
+    reached = stored(reached.withColumn("level", level))
+    shifted = lambda cell: F.call_function("shiftright", cell, F.col("level"))
+    around = reached
     for a in AXES:
-        around = around.withColumn(f"cube_{a}", F.explode(F.array(*[F.col(f"cube_{a}") + k for k in (-1, 0, 1)])))
-    others = keyed.select(*cube, F.col("first_id").alias("other_id"), "at")
-    near = around.join(others, cube).where("other_id != first_id").select("first_id", "own_n", "other_id", _km("own_at", "at").alias("km"))
+        around = around.withColumn(f"cube_{a}", F.explode(F.sequence(shifted(_cell(a, -F.col("reach"))), shifted(_cell(a, F.col("reach"))))))
+    cube = ["level", *[f"cube_{a}" for a in AXES]]
+    around = around.select(*cube, "first_id", F.col("n").alias("own_n"), F.col("at").alias("own_at"), "reach")
+    levels = sorted(row.level for row in reached.select("level").distinct().collect())
+    others = spots.select("first_id", "at", F.explode(F.lit(levels).cast("array<int>")).alias("level"))
+    others = others.select(F.col("first_id").alias("other_id"), "at", "level", *[shifted(_cell(a)).alias(f"cube_{a}") for a in AXES])
+    near = around.join(others, cube).where((F.col("other_id") != F.col("first_id")) & (_apart("own_at", "at") <= F.col("reach")))
+    near = near.select("first_id", "own_n", "other_id", _km("own_at", "at").alias("km"))
     near = stored(near)
     # Airports that share a position are 0 km apart.
     nearest = near.groupBy("first_id").agg(F.when(F.first("own_n") > 1, 0.0).otherwise(F.min("km")).alias("least"))

@@ -5,7 +5,9 @@ import random
 
 import pytest
 
+from flightnet.operators import alternates
 from flightnet.operators.alternates import alternate_airports
+from flightnet.session import stored
 
 
 def km(a: tuple, b: tuple) -> float:
@@ -41,3 +43,18 @@ def test_few_airports_far_apart(spark):
     check(spark, [(1, 90.0, 0.0), (2, -90.0, 0.0)])
     check(spark, [(1, 10.0, 0.0)])
     check(spark, [(7, 1.0, 1.0), (3, 1.0, 1.0)])
+
+
+def test_writes_few_rows_for_each_airport(spark, monkeypatch):
+    written = []
+
+    def counted(df):
+        out = stored(df)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(alternates, "stored", counted)
+    rng = random.Random(4)
+    spots = [(i, rng.uniform(-80, 80), rng.uniform(-180, 180)) for i in range(400)]
+    check(spark, spots)
+    assert sum(written) < 12 * len(spots)
