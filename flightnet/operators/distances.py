@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightnet.operators.graph import trip_graph
+from flightnet.operators.graph import codes
 from flightnet.operators.network import Network
-from flightnet.session import materialize
+from flightnet.session import materialize, sent_if_few
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -45,12 +45,12 @@ def distances_from(net: Network, src: str) -> DataFrame:
     that the last one brought nearer, until none is. An unknown ``src`` gives no rows.
     """
     lengths = materialize(flight_lengths(net))
-    known = trip_graph(net).vertices.where(F.col("id") == src)
+    known = codes(net).where(F.col("id") == src)
     best = materialize(known.select(
         "id", F.lit(0.0).alias("km"), F.lit(True).alias("nearer"), F.lit(None).cast("string").alias("via")
     ))
-    while not (nearer := best.where("nearer")).isEmpty():
-        offers = nearer.select(F.col("id").alias("src"), F.col("km").alias("so_far")).join(lengths, "src").select(
+    while n_nearer := (nearer := best.where("nearer")).count():
+        offers = sent_if_few(nearer.select(F.col("id").alias("src"), F.col("km").alias("so_far")), n_nearer).join(lengths, "src").select(
             F.col("dst").alias("id"), (F.col("so_far") + F.col("km")).alias("km"), F.lit(True).alias("nearer"), F.col("src").alias("via")
         )
         # At equal distance the settled row comes first, so only a real gain goes on.

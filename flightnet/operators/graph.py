@@ -44,12 +44,19 @@ def coded(c: str):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
+def codes(net: Network) -> DataFrame:
+    """``(id)``: the vertices of the trip graph."""
+    return net.airports.where(coded("icao")).select(F.col("icao").alias("id")).distinct()
+
+
+def coded_legs(net: Network, *columns: str) -> DataFrame:
+    """``(src, .., dst)`` of every leg between two codes, with further ``columns`` of it."""
+    legs = net.legs().where(coded("src_code") & coded("dest_code"))
+    return legs.select(F.col("src_code").alias("src"), *columns, F.col("dest_code").alias("dst"))
+
+
 def trip_graph(net: Network) -> TripGraph:
-    vertices = net.airports.where(coded("icao")).select(F.col("icao").alias("id")).distinct()
-    edges = net.legs().where(coded("src_code") & coded("dest_code")).select(
-        F.col("src_code").alias("src"), "route_id", F.col("dest_code").alias("dst")
-    )
-    return TripGraph(vertices, edges)
+    return TripGraph(codes(net), coded_legs(net, "route_id"))
 
 
 # ---------------------------------------------------------------- structure

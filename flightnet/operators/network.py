@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from flightnet import schemas
 from flightnet.operators.ingest import LEG_COLUMNS, LOADED, Load
 from flightnet.operators.reference_sql import ACCEPTED_NETWORK_SQL
-from flightnet.session import materialize
+from flightnet.session import materialize, stored
 
 LABELS = ("country", "airline", "airport", "route")
 
@@ -56,6 +56,11 @@ class Network:
         """The same four tables, validated once and checkpointed."""
         return Network(*[materialize(self.nodes(label)) for label in LABELS])
 
+    def with_stored_legs(self) -> "Network":
+        """The same network with its airports and the ends of its legs written out, for jobs that use nothing else of its routes."""
+        legs = self.legs().select("src_code", "dest_code", "src_airport_id", "dst_airport_id")
+        return Network(self.countries, self.airlines, stored(self.airports), self.routes, stored(legs))
+
     @property
     def spark(self) -> SparkSession:
         return self.routes.sparkSession

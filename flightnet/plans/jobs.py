@@ -320,9 +320,9 @@ def hop_distribution(spark: SparkSession, folder: str, src: str | None = None) -
 
 def distance_from_airport(spark: SparkSession, folder: str, src: str | None = None) -> DataFrame:
     """Least flying distance from ``src``, or from the code that most legs leave, to every code it reaches."""
-    net = network(spark, folder).materialized()
+    net = network(spark, folder).with_stored_legs()
     if src is None:
-        row = graph_ops.airport_degree(graph_ops.trip_graph(net)).orderBy(F.desc("out_edges"), "id").first()
+        row = graph_ops.airport_degree(graph_ops.TripGraph(graph_ops.codes(net), graph_ops.coded_legs(net))).orderBy(F.desc("out_edges"), "id").first()
         src = row["id"] if row else ""
     return distances.distances_from(net, src)
 

@@ -8,7 +8,9 @@ import math
 import pytest
 
 from flightnet.operators import distances
+from flightnet.operators.network import Network
 from flightnet.plans import jobs
+from flightnet.session import materialize
 
 
 def km(a, b) -> float:
@@ -45,3 +47,18 @@ def test_distances_match_dijkstra(spark, odd):
 
 def test_unknown_code_gives_no_rows(spark, odd):
     assert distances.distances_from(jobs.network(spark, odd), "no such code").count() == 0
+
+
+def test_few_codes_are_sent_to_the_lengths(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(distances, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or materialize(df))
+    airports = spark.createDataFrame([(i, f"name {i}", f"C{i}", "city", "country", 0.0, float(i)) for i in range(5)], "airport_id long, name string, icao string, city string, country string, latitude double, longitude double")
+    routes = spark.createDataFrame([(i, 0, None, None, i, i + 1) for i in range(4)], "route_id long, stops int, codeshare string, airline_id long, src_airport_id long, dst_airport_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {r.id: r.via for r in distances.distances_from(Network(None, None, airports, routes), "C0").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {"C0": None, **{f"C{i + 1}": f"C{i}" for i in range(4)}}
+    assert sum("BroadcastHashJoin [src#" in plan for plan in plans) >= 4
